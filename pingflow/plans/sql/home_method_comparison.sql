@@ -3,56 +3,47 @@ WITH p AS (
          cve_ent || lpad(cve_mun, 3, '0') AS k
   FROM pings
   WHERE cve_ent IS NOT NULL AND cve_mun IS NOT NULL),
-first_home AS (
-  SELECT date, caid, k FROM (
-    SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS r FROM p)
-  WHERE r = 1),
-n8 AS (
-  night8 AS (
-  SELECT * FROM p WHERE t >= (date - DATE '1970-01-01') * 86400 AND t < (date - DATE '1970-01-01') * 86400 + 8 * 3600),
-seq8 AS (
-  SELECT date, caid, t, k,
-         row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS rn
-  FROM night8),
-pairs8 AS (
-  SELECT a.date, a.caid, a.k, b.t - a.t AS gap
-  FROM seq8 a JOIN seq8 b
-    ON a.date = b.date AND a.caid = b.caid AND b.rn = a.rn + 1 AND a.k = b.k),
-dwell8 AS (
-  SELECT date, caid, k, CAST(sum(gap) AS BIGINT) AS tiempo_total
-  FROM pairs8 GROUP BY date, caid, k),
-dh8 AS (
-  SELECT date, caid, k FROM (
-    SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY tiempo_total DESC, k) AS r
-    FROM dwell8) WHERE r = 1)
-  SELECT date, k, count(*) AS n FROM dh8 GROUP BY date, k),
-n5 AS (
-  night5 AS (
-  SELECT * FROM p WHERE t >= (date - DATE '1970-01-01') * 86400 AND t < (date - DATE '1970-01-01') * 86400 + 5 * 3600),
-seq5 AS (
-  SELECT date, caid, t, k,
-         row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS rn
-  FROM night5),
-pairs5 AS (
-  SELECT a.date, a.caid, a.k, b.t - a.t AS gap
-  FROM seq5 a JOIN seq5 b
-    ON a.date = b.date AND a.caid = b.caid AND b.rn = a.rn + 1 AND a.k = b.k),
-dwell5 AS (
-  SELECT date, caid, k, CAST(sum(gap) AS BIGINT) AS tiempo_total
-  FROM pairs5 GROUP BY date, caid, k),
-dh5 AS (
-  SELECT date, caid, k FROM (
-    SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY tiempo_total DESC, k) AS r
-    FROM dwell5) WHERE r = 1)
-  SELECT date, k, count(*) AS n FROM dh5 GROUP BY date, k),
-fp AS (SELECT date, k, count(*) AS n FROM first_home GROUP BY date, k),
-a AS (SELECT date, lpad(k, 5, '0') AS key, n FROM n8),
-b5 AS (SELECT date, lpad(k, 5, '0') AS key, n FROM n5),
-c AS (SELECT date, lpad(k, 5, '0') AS key, n FROM fp),
-keys AS (SELECT date, key FROM a UNION SELECT date, key FROM b5 UNION SELECT date, key FROM c)
+m08 AS (
+  SELECT date, lpad(k, 5, '0') AS key, count(*) AS n FROM (
+    SELECT date, caid, k, row_number() OVER (
+      PARTITION BY date, caid ORDER BY tiempo_total DESC, k) AS r
+    FROM (
+      SELECT a.date, a.caid, a.k, sum(b.t - a.t) AS tiempo_total
+      FROM (SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS rn
+            FROM p WHERE t >= (date - DATE '1970-01-01') * 86400 AND t < (date - DATE '1970-01-01') * 86400 + 8 * 3600) a
+      JOIN (SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS rn
+            FROM p WHERE t >= (date - DATE '1970-01-01') * 86400 AND t < (date - DATE '1970-01-01') * 86400 + 8 * 3600) b
+        ON a.date = b.date AND a.caid = b.caid AND b.rn = a.rn + 1 AND a.k = b.k
+      GROUP BY a.date, a.caid, a.k))
+  WHERE r = 1
+  GROUP BY date, lpad(k, 5, '0')),
+m05 AS (
+  SELECT date, lpad(k, 5, '0') AS key, count(*) AS n FROM (
+    SELECT date, caid, k, row_number() OVER (
+      PARTITION BY date, caid ORDER BY tiempo_total DESC, k) AS r
+    FROM (
+      SELECT a.date, a.caid, a.k, sum(b.t - a.t) AS tiempo_total
+      FROM (SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS rn
+            FROM p WHERE t >= (date - DATE '1970-01-01') * 86400 AND t < (date - DATE '1970-01-01') * 86400 + 5 * 3600) a
+      JOIN (SELECT *, row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS rn
+            FROM p WHERE t >= (date - DATE '1970-01-01') * 86400 AND t < (date - DATE '1970-01-01') * 86400 + 5 * 3600) b
+        ON a.date = b.date AND a.caid = b.caid AND b.rn = a.rn + 1 AND a.k = b.k
+      GROUP BY a.date, a.caid, a.k))
+  WHERE r = 1
+  GROUP BY date, lpad(k, 5, '0')),
+first AS (
+  SELECT date, lpad(k, 5, '0') AS key, count(*) AS n FROM (
+    SELECT date, k, row_number() OVER (PARTITION BY date, caid ORDER BY t, k) AS r FROM p)
+  WHERE r = 1
+  GROUP BY date, lpad(k, 5, '0')),
+keys AS (
+  SELECT date, key FROM m08 UNION SELECT date, key FROM m05 UNION SELECT date, key FROM first)
 SELECT keys.date, keys.key AS cve_mun_full,
-       CAST(coalesce((SELECT sum(n) FROM a WHERE a.date = keys.date AND a.key = keys.key), 0) AS BIGINT) AS num_dispositivos_home_00_08,
-       CAST(coalesce((SELECT sum(n) FROM b5 WHERE b5.date = keys.date AND b5.key = keys.key), 0) AS BIGINT) AS num_dispositivos_home_00_05,
-       CAST(coalesce((SELECT sum(n) FROM c WHERE c.date = keys.date AND c.key = keys.key), 0) AS BIGINT) AS num_dispositivos_home_primero
+       coalesce(m08.n, 0) AS num_dispositivos_home_00_08,
+       coalesce(m05.n, 0) AS num_dispositivos_home_00_05,
+       coalesce(first.n, 0) AS num_dispositivos_home_primero
 FROM keys
-WHERE keys.date IN (SELECT date FROM a)
+LEFT JOIN m08 ON m08.date = keys.date AND m08.key = keys.key
+LEFT JOIN m05 ON m05.date = keys.date AND m05.key = keys.key
+LEFT JOIN first ON first.date = keys.date AND first.key = keys.key
+WHERE keys.date IN (SELECT date FROM m08)

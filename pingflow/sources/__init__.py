@@ -13,6 +13,7 @@ from pingflow.sources.pings import (
     PING_COLUMNS,
     PING_SCHEMA,
     available_dates,
+    canonical_pings,
     read_lookup,
     read_pings,
     table_path,
@@ -22,6 +23,7 @@ __all__ = [
     "PING_COLUMNS",
     "PING_SCHEMA",
     "available_dates",
+    "canonical_pings",
     "backfill",
     "read_daily_csv",
     "read_lookup",

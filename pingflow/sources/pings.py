@@ -75,8 +75,12 @@ def read_pings(
     fails the scan instead of being coerced; extra columns are ignored.
     """
     raw = spark.read.schema(PING_SCHEMA).parquet(path)
-    pings = raw.select(partition_day().alias("date"), *PING_COLUMNS[1:])
-    return restrict_days(pings, start, end, dates)
+    return restrict_days(canonical_pings(raw), start, end, dates)
+
+
+def canonical_pings(raw: DataFrame) -> DataFrame:
+    """Lake rows (with ``year, month, day``) as ``date, caid, utc_timestamp, cve_ent, cve_mun, cvegeo``."""
+    return raw.select(partition_day().alias("date"), *PING_COLUMNS[1:])
 
 
 def available_dates(
