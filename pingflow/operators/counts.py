@@ -28,22 +28,27 @@ def home_counts(homes: DataFrame, name: str = "cve_mun_full") -> DataFrame:
     )
 
 
+def first_located_times(pings: DataFrame) -> DataFrame:
+    """``date, caid, t``: each device's smallest located timestamp of the day."""
+    return located(pings).groupBy("date", "caid").agg(F.min("utc_timestamp").alias("t"))
+
+
+def split_by_cutoff(first_times: DataFrame, cutoff_hour: int = 8, tz: str = "UTC") -> DataFrame:
+    """Count devices whose first time ``t`` is before / at-or-after the cutoff per day."""
+    before = F.col("t") < clock_epoch("date", cutoff_hour, tz)
+    return first_times.groupBy("date").agg(
+        F.count_if(before).alias(f"antes_{cutoff_hour:02d}"),
+        F.count_if(~before).alias(f"despues_{cutoff_hour:02d}"),
+    ).withColumnRenamed("date", "fecha")
+
+
 def activation_split(pings: DataFrame, cutoff_hour: int = 8, tz: str = "UTC") -> DataFrame:
     """Devices whose first located ping is before / at-or-after the cutoff.
 
     Returns ``fecha, antes_HH, despues_HH``.  There is no lower bound, so late
     rows and broken clocks count; exactly ``HH:00:00`` is "after".
     """
-    first = (
-        located(pings)
-        .groupBy("date", "caid")
-        .agg(F.min("utc_timestamp").alias("t"))
-    )
-    before = F.col("t") < clock_epoch("date", cutoff_hour, tz)
-    return first.groupBy("date").agg(
-        F.count_if(before).alias(f"antes_{cutoff_hour:02d}"),
-        F.count_if(~before).alias(f"despues_{cutoff_hour:02d}"),
-    ).withColumnRenamed("date", "fecha")
+    return split_by_cutoff(first_located_times(pings), cutoff_hour, tz)
 
 
 def compare_methods(

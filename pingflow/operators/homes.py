@@ -30,19 +30,25 @@ from pingflow.operators.sequence import DEFAULT_CHUNK_SECONDS, next_groups
 from pingflow.sources.pings import DateLike, restrict_days
 
 
-def earliest_zone(df: DataFrame, zone: str = "zone", keys=("date", "caid")) -> DataFrame:
+def earliest_zone(
+    df: DataFrame, zone: str = "zone", keys=("date", "caid"), with_time: bool = False
+) -> DataFrame:
     """Per ``keys``, the zone of the row with the smallest ``utc_timestamp``.
 
-    Ties go to the smaller zone, a null zone last.  Returns ``keys..., home``.
+    Ties go to the smaller zone, a null zone last.  Returns ``keys..., home``
+    and, with ``with_time``, ``first_ts``, the smallest timestamp itself.
+    The first step is a hash aggregation per ``(keys, zone)`` with map-side
+    combine, which collapses a very active device to one row per zone and
+    task; only those rows reach the sort-based minimum over the struct.
     """
+    keys = list(keys)
+    per_zone = df.groupBy(*keys, F.col(zone).alias("_z")).agg(F.min("utc_timestamp").alias("_t"))
     first = F.min(
-        F.struct(
-            F.col("utc_timestamp").alias("t"),
-            F.col(zone).isNull().alias("z_null"),
-            F.col(zone).alias("z"),
-        )
+        F.struct(F.col("_t").alias("t"), F.col("_z").isNull().alias("z_null"), F.col("_z").alias("z"))
     )
-    return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, F.col("_first.z").alias("home"))
+    out = per_zone.groupBy(*keys).agg(first.alias("_first"))
+    extra = [F.col("_first.t").alias("first_ts")] if with_time else []
+    return out.select(*keys, F.col("_first.z").alias("home"), *extra)
 
 
 def first_ping_home(
@@ -50,6 +56,7 @@ def first_ping_home(
     key: str = "block",
     zones: DataFrame | None = None,
     drop_null: bool | None = None,
+    with_time: bool = False,
 ) -> DataFrame:
     """Zone of each device's earliest ping of the day: ``date, caid, home``.
 
@@ -57,7 +64,8 @@ def first_ping_home(
     With ``zones`` (an allow-list of blocks) only allow-listed pings take
     part; that filter comes first.  ``drop_null`` defaults to dropping null
     keys for the composite keys and keeping them (so ``home`` can be null)
-    for the block and bare municipality keys.
+    for the block and bare municipality keys.  ``with_time`` adds
+    ``first_ts``, the timestamp of that first ping.
     """
     if zones is not None:
         pings = restrict_to_zones(pings, zones)
@@ -66,7 +74,7 @@ def first_ping_home(
     df = with_zone(pings, key).select("date", "caid", "utc_timestamp", "zone")
     if drop_null:
         df = df.where(F.col("zone").isNotNull())
-    return earliest_zone(df)
+    return earliest_zone(df, with_time=with_time)
 
 
 def home_summary(homes: DataFrame) -> DataFrame:
@@ -183,6 +191,5 @@ def filter_small_homes(homes: DataFrame, min_devices: int = 50) -> DataFrame:
     The list of large homes is small (one row per large home and day); the
     join lets adaptive execution broadcast it once its real size is known.
     """
-    return homes.join(large_homes(homes, min_devices), on=["date", "home"], how="left_semi").select(
-        "date", "caid", "home"
-    )
+    kept = homes.join(large_homes(homes, min_devices), on=["date", "home"], how="left_semi")
+    return kept.select("date", "caid", "home", *(["first_ts"] if "first_ts" in homes.columns else []))

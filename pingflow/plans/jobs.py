@@ -391,7 +391,7 @@ def resident_visit_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _block_homes(pings: DataFrame) -> DataFrame:
-    return homes.first_ping_home(pings, key="block")
+    return homes.first_ping_home(pings, key="block", with_time=True)
 
 
 def cell_occupancy(spark: SparkSession, tables: str, min_devices: int = 50) -> DataFrame:

@@ -55,11 +55,16 @@ def write_daily_csv(
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ("date",)) -> None:
-    """Write Parquet partitioned by ``partition_by``, replacing only those partitions."""
+    """Write Parquet partitioned by ``partition_by``, replacing only those partitions.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: a
+    large day is split over several tasks and files, small days are merged,
+    so no single task writes a whole day of a large table.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
-        df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 

@@ -3,17 +3,21 @@
 Ping files arrive in a landing folder in upload order.  A streaming query
 reads them with the lake's fixed schema and, for every micro-batch:
 
-1. lands the batch's rows in a bronze table partitioned by ``date`` and
-   ``batch``; the batch id is part of the partition, and dynamic partition
-   overwrite makes a retried batch replace its own rows, never add them twice;
+1. reduces the batch to what the result needs (``StreamJob.land``) and lands
+   it in a table partitioned by ``date`` and ``batch``; the batch id is part
+   of the partition, and dynamic partition overwrite makes a retried batch
+   replace its own rows, never add them twice;
 2. finds the partition days the batch touched (one row per day);
-3. recomputes those days of the result from all landed rows of those days
+3. recomputes those days of the result from the landed rows of those days
    only (partition pruning on ``date``) and overwrites exactly those days of
    the result table.
 
-Daily results here depend on the order of a device's pings (dwell, first
-ping, transitions), so a late ping can change a day's result in either
-direction; recomputing the touched days keeps every day exact.  Progress
+Dwell homes and transitions depend on the order of a device's pings, so a
+late ping can change a day's result in either direction; those jobs land the
+located rows and recompute the touched days exactly.  The activation split
+lands one minimum per device, day and batch, and zone presence one ping count
+per device, zone, day and batch, so their recomputation reads far fewer rows
+than the raw pings.  Progress
 (which files were consumed) lives in the query's checkpoint, so a restart
 resumes after the last committed batch.
 """
@@ -21,24 +25,62 @@ resumes after the last committed batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.functions.clock import partition_day
+from pingflow.functions.zones import full_key
 from pingflow.operators import counts, flows, homes
+from pingflow.operators.prepare import located
 from pingflow.sources.files import write_parquet
-from pingflow.sources.pings import PING_COLUMNS, PING_SCHEMA
+from pingflow.sources.pings import PING_SCHEMA, canonical_pings
 
-# Daily result builders: canonical pings of some days -> result rows of those days.
-DAILY_STREAM_JOBS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "hybrid_home_counts": (
-        lambda p: counts.home_counts(homes.hybrid_home(p, end_hour=5)),
-        "date",
+def _located_rows(p: DataFrame) -> DataFrame:
+    return located(p).select("date", "caid", "utc_timestamp", "cve_ent", "cve_mun")
+
+
+def _activation(landed: DataFrame) -> DataFrame:
+    first = landed.groupBy("date", "caid").agg(F.min("t").alias("t"))
+    return counts.split_by_cutoff(first, cutoff_hour=8)
+
+
+def _zone_pings(p: DataFrame) -> DataFrame:
+    return (
+        located(p)
+        .groupBy("date", full_key().alias("cve_mun_full"), "caid")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _presence(landed: DataFrame) -> DataFrame:
+    return landed.groupBy("date", "cve_mun_full").agg(
+        F.count_distinct("caid").alias("devices"), F.sum("n").cast("long").alias("pings")
+    )
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """How one daily result is kept current.
+
+    ``land`` reduces a batch's canonical pings to what ``build`` needs (one
+    row per device-day for the activation split, one per device and zone for
+    presence, located rows for the order-dependent results); ``build`` turns
+    the landed rows of some days into the result rows of those days.
+    """
+
+    land: Callable[[DataFrame], DataFrame]
+    build: Callable[[DataFrame], DataFrame]
+    day_col: str = "date"
+
+
+DAILY_STREAM_JOBS: dict[str, StreamJob] = {
+    "hybrid_home_counts": StreamJob(
+        _located_rows, lambda p: counts.home_counts(homes.hybrid_home(p, end_hour=5))
     ),
-    "od_flows": (lambda p: flows.od_matrix(p, "underscore"), "date"),
-    "activation_split": (lambda p: counts.activation_split(p, cutoff_hour=8), "fecha"),
-    "zone_presence": (counts.zone_presence, "date"),
+    "od_flows": StreamJob(_located_rows, lambda p: flows.od_matrix(p, "underscore")),
+    "activation_split": StreamJob(counts.first_located_times, _activation, "fecha"),
+    "zone_presence": StreamJob(_zone_pings, _presence),
 }
 
 
@@ -46,21 +88,17 @@ def _process_batch(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
-    bronze: str,
+    landed_path: str,
     sink: str,
-    build: Callable[[DataFrame], DataFrame],
-    day_col: str,
+    job: StreamJob,
 ) -> None:
-    rows = batch.select(partition_day().alias("date"), *PING_COLUMNS[1:]).withColumn(
-        "batch", F.lit(batch_id).cast("long")
-    )
-    write_parquet(rows, bronze, partition_by=("date", "batch"))
+    rows = job.land(canonical_pings(batch)).withColumn("batch", F.lit(batch_id).cast("long"))
+    write_parquet(rows, landed_path, partition_by=("date", "batch"))
     touched = [r["date"] for r in rows.select("date").distinct().collect()]
     if not touched:
         return
-    landed = spark.read.parquet(bronze).where(F.col("date").isin(touched)).select(*PING_COLUMNS)
-    result = build(landed)
-    write_parquet(result, sink, partition_by=(day_col,))
+    landed = spark.read.parquet(landed_path).where(F.col("date").isin(touched)).drop("batch")
+    write_parquet(job.build(landed), sink, partition_by=(job.day_col,))
 
 
 def run_daily_stream(
@@ -79,8 +117,8 @@ def run_daily_stream(
     or switch to a processing-time trigger for a continuously running query.
     Returns the result table.
     """
-    build, day_col = DAILY_STREAM_JOBS[job]
-    bronze, sink = f"{out}/_bronze", f"{out}/result"
+    spec = DAILY_STREAM_JOBS[job]
+    landed, sink = f"{out}/_landed", f"{out}/result"
     stream = (
         spark.readStream.schema(PING_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -88,7 +126,7 @@ def run_daily_stream(
     )
     query = (
         stream.writeStream.foreachBatch(
-            lambda df, bid: _process_batch(spark, df, bid, bronze, sink, build, day_col)
+            lambda df, bid: _process_batch(spark, df, bid, landed, sink, spec)
         )
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
@@ -96,5 +134,5 @@ def run_daily_stream(
     )
     query.awaitTermination()
     result = spark.read.parquet(sink)
-    cols = [day_col] + [c for c in result.columns if c != day_col]
+    cols = [spec.day_col] + [c for c in result.columns if c != spec.day_col]
     return result.select(*cols)
