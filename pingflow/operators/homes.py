@@ -71,9 +71,10 @@ def first_ping_home(
         pings = restrict_to_zones(pings, zones)
     if drop_null is None:
         drop_null = key in NULL_DROPPING_KEYS
-    df = with_zone(pings, key).select("date", "caid", "utc_timestamp", "zone")
     if drop_null:
-        df = df.where(F.col("zone").isNotNull())
+        df = located_zones(pings, key)
+    else:
+        df = with_zone(pings, key).select("date", "caid", "utc_timestamp", "zone")
     return earliest_zone(df, with_time=with_time)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,20 @@ def located(pings: DataFrame) -> DataFrame:
     return pings.where(F.col("cve_ent").isNotNull() & F.col("cve_mun").isNotNull())
 
 
+# Raw columns that must be non-null for each key to be non-null; filtering on
+# them (rather than on the derived key) lets the filter reach the Parquet scan.
+KEY_PARTS = {
+    "full": ("cve_ent", "cve_mun"),
+    "underscore": ("cve_ent", "cve_mun"),
+    "municipality": ("cve_mun",),
+    "block": ("cvegeo",),
+}
+
+
 def located_zones(pings: DataFrame, key: str = "full") -> DataFrame:
     """``date, caid, utc_timestamp, zone`` for pings with a non-null key."""
-    return (
-        with_zone(pings, key)
-        .where(F.col("zone").isNotNull())
-        .select("date", "caid", "utc_timestamp", "zone")
-    )
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in KEY_PARTS[key]])
+    return with_zone(pings.where(known), key).select("date", "caid", "utc_timestamp", "zone")
 
 
 def restrict_to_zones(pings: DataFrame, zones: DataFrame, column: str = "cvegeo") -> DataFrame:

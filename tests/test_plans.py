@@ -39,7 +39,8 @@ def test_no_python_and_no_cartesian(spark, data_dir, name):
 
 def test_location_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(jobs.first_ping_home_counts(spark, os.path.join(data_dir, "sf0.001")))
-    assert "PushedFilters: [IsNotNull(cve_ent), IsNotNull(cve_mun)]" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "IsNotNull(cve_ent)" in pushed and "IsNotNull(cve_mun)" in pushed
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
