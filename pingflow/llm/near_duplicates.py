@@ -104,22 +104,26 @@ def similarities(a: pa.Array, b: pa.Array, weights: np.ndarray) -> np.ndarray:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs (centre, node) of different texts that share a bucket.
 
-    Every member of a bucket is paired with the bucket's centre alone, the text
-    that meets most others over all its buckets, so the number of pairs grows
-    with the number of texts, not with its square.
+    Every member of a bucket is paired with two others alone: the bucket's centre,
+    which is the text that meets most others over all its buckets, and the text
+    with the smallest id.  So the number of pairs grows with the number of texts,
+    not with its square.
     """
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = cut_lineage(members.join(shared, "bucket"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
     reach = met.groupBy("node").agg(F.sum("n").alias("reach"))
     centres = (
         met.join(reach, "node")
         .groupBy("bucket")
-        .agg(F.max(F.struct("reach", (-F.col("node")).alias("minus"))).alias("top"))
-        .select("bucket", (-F.col("top.minus")).alias("centre"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+        .agg(F.max(F.struct("reach", (-F.col("node")).alias("minus"))).alias("top"), F.min("node").alias("first"))
+        .select("bucket", F.array_distinct(F.array(-F.col("top.minus"), "first")).alias("centres"), part)
     )
     spread = met.select("bucket", "node", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int").alias("part"))
-    return spread.join(centres, ["bucket", "part"]).where("centre != node").select("centre", "node").distinct()
+    met_by = spread.join(centres, ["bucket", "part"]).select(F.explode("centres").alias("centre"), "node")
+    pair = [F.least("centre", "node").alias("centre"), F.greatest("centre", "node").alias("node")]
+    return met_by.where("centre != node").select(*pair).distinct()
 
 
 def near_duplicates(
