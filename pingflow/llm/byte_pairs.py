@@ -9,8 +9,9 @@ proportion to it.
 from __future__ import annotations
 
 import base64
-import heapq
+from array import array
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from pingflow.llm.words import slices
 
 # The split pattern that the vocabulary was made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LEAF = 256
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -31,90 +31,89 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-class RankQueue:
-    """Positions by merge rank; the lowest rank comes first, then the leftmost position."""
-
-    def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.leaves = [0] * (ranks // _LEAF + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            leaf = rank // _LEAF
-            self.leaves[leaf] |= 1 << rank % _LEAF
-            self.top |= 1 << leaf
-        else:
-            heapq.heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        leaf = (self.top & -self.top).bit_length() - 1
-        bits = self.leaves[leaf]
-        rank = leaf * _LEAF + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bits &= bits - 1
-            self.leaves[leaf] = bits
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
-
-
 class BytePairs:
     """Encoder of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
         self.find = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
-        self.cache = PieceCache(self._pieces)
+        self.cache = PieceCache(self._pieces, limit=400_000)
 
     def merge(self, run: bytes) -> list[int]:
-        """Ids of one run of the split pattern."""
-        ranks, queue, n = self.ranks, self.queue, len(run)
-        if run in ranks:
-            return [ranks[run]]
+        """Ids of one run of the split pattern.
+
+        The pair of lowest rank merges first, and the leftmost of that rank.  A
+        bucket's positions are a heap; ``leaves`` has a bit for each rank in use
+        and ``top`` one for each leaf with a bit.
+        """
+        find = self.ranks.get
+        whole = find(run)
+        if whole is not None:
+            return [whole]
+        n = len(run)
         after = list(range(1, n + 2))  # where the token at a position ends
         before = list(range(-1, n))
-        waiting = [-1] * (n + 1)  # rank of a token with its right neighbour
+        waiting: list[int | None] = [find(run[i : i + 2]) for i in range(n - 1)]  # rank with the right neighbour
+        waiting += [None, None]
+        buckets: dict[int, list[int]] = {}
+        leaves: dict[int, int] = {}
+        top = 0
         for i in range(n - 1):
-            rank = ranks.get(run[i : i + 2])
+            rank = waiting[i]
             if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
+                if rank in buckets:
+                    buckets[rank].append(i)
+                else:
+                    buckets[rank] = [i]
+                    leaf = rank >> 8
+                    leaves[leaf] = leaves.get(leaf, 0) | 1 << (rank & 255)
+                    top |= 1 << leaf
+        while top:
+            leaf = (top & -top).bit_length() - 1
+            bits = leaves[leaf]
+            rank = leaf << 8 | (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                bits &= bits - 1
+                leaves[leaf] = bits
+                if not bits:
+                    top &= top - 1
             if waiting[i] != rank:
                 continue  # one of its tokens has merged meanwhile
             middle = after[i]
             end = after[i] = after[middle]
-            waiting[middle] = -1
-            if end < n:
-                before[end] = i
+            waiting[middle] = None
+            before[end] = i
             for left in (before[i], i):
-                if left >= 0:
-                    right = after[left]
-                    pair = ranks.get(run[left : after[right]]) if right < n else None
-                    waiting[left] = -1 if pair is None else pair
-                    if pair is not None:
-                        queue.push(pair, left)
+                right = after[left]
+                if left < 0 or right >= n:
+                    if left >= 0:
+                        waiting[left] = None
+                    continue
+                pair = waiting[left] = find(run[left : after[right]])
+                if pair is not None:
+                    if pair in buckets:
+                        heappush(buckets[pair], left)
+                    else:
+                        buckets[pair] = [left]
+                        leaf = pair >> 8
+                        leaves[leaf] = leaves.get(leaf, 0) | 1 << (pair & 255)
+                        top |= 1 << leaf
         out, i = [], 0
         while i < n:
-            out.append(ranks[run[i : after[i]]])
+            out.append(find(run[i : after[i]]))
             i = after[i]
         return out
 
     def _run(self, run: str) -> bytes:
         ids = self.known.get(run)
         if ids is None:
-            if len(self.known) > self.cache.limit:
+            if len(self.known) >= self.cache.limit:
                 self.known.clear()
-            ids = self.known[run] = np.array(self.merge(run.encode()), np.int32).tobytes()
+            ids = self.known[run] = array("i", self.merge(run.encode())).tobytes()
         return ids
 
     def _pieces(self, pieces: list[str]) -> Iterator[bytes]:

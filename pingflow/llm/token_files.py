@@ -19,6 +19,7 @@ code word is longer than 16 bits, so one table of 65,536 entries decodes it.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,9 +133,9 @@ def _tokenizer(content: str) -> PieceCache:
 
         def encode(pieces: list[str]) -> Iterator[bytes]:
             for one in tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-                yield np.array(one.ids, np.uint16).tobytes()
+                yield array("H", one.ids).tobytes()
 
-        _caches[key] = PieceCache(encode)
+        _caches[key] = PieceCache(encode, limit=1_200_000)
     return _caches[key]
 
 
