@@ -16,52 +16,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingflow.llm.sparse_regression import fit_grades, sigmoid
-from pingflow.llm.words import CELL_BITS, cells, distinct, slices, text_terms
+from pingflow.llm.words import TERMS, distinct, prefix_hashes, slices, text_terms
 
 # At most about this many labelled documents are used for fitting.
 SAMPLE_ROWS = 20_000
-# Terms seen in fewer labelled documents get no weight.
+# A term is a feature if at least so many toxic documents hold it, and so many
+# times as often as clean ones.
 LEAST_DOCUMENTS = 4
+LIFT = 3
 PENALTY = 2e-4
+# Sizes in bytes of the beginnings of terms that count as terms too.
+STEMS = (4, 5, 6)
 
 
 @dataclass
 class SeverityModel:
-    """Weight of each term cell, and the thresholds between grades (none: all grade 0)."""
+    """Sorted hashes of the features, their weights, and the thresholds between grades."""
 
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def at_least(self, texts: pa.Array) -> np.ndarray:
         """For each text the probabilities that its grade is at least 1, 2, ..."""
-        of, cell = _presence(texts)
-        total = np.bincount(of, self.weights[cell], len(texts))
+        of, feature = _known(*_terms(texts), self.features)
+        total = np.bincount(of, self.weights[feature], len(texts))
         return sigmoid(total[:, None] - self.thresholds[None, :])
 
 
-def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of each text and the beginnings of longer ones, which inflected forms share."""
     of, term, _ = text_terms(texts)
-    return of, cells(term)
+    begins_of, begin = prefix_hashes(texts, STEMS, TERMS)
+    return distinct(np.concatenate([of, begins_of]), np.concatenate([term, begin]))[:2]
 
 
-def weak_grades(toxic: np.ndarray, of: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    """Three grades from yes/no labels: 0 clean, 1 toxic, 2 toxic with many telling terms.
+def _known(of: np.ndarray, term: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and feature number of those terms that are features."""
+    if not len(features):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(features, term), len(features) - 1)
+    hit = features[at] == term
+    return of[hit], at[hit]
 
-    A term is telling if toxic documents hold it at least ten times as often as
-    clean ones; grade 2 has more of them than the median toxic document.
+
+def weak_grades(toxic: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Three grades from yes/no labels: 0 clean, 1 toxic, 2 toxic with many features.
+
+    ``held`` is the number of features in each document; grade 2 has more of them
+    than the median toxic document.
     """
-    size = 1 << CELL_BITS
-    bad, clean = max(int(toxic.sum()), 1), max(int((toxic == 0).sum()), 1)
-    in_bad = np.bincount(cell[toxic[of] > 0], minlength=size)
-    in_clean = np.bincount(cell[toxic[of] == 0], minlength=size)
-    telling = (in_bad >= LEAST_DOCUMENTS) & (in_bad / bad >= 10 * (in_clean + 0.5) / clean)
-    held = np.bincount(of, telling[cell], len(toxic))
     middle = np.median(held[toxic > 0]) if (toxic > 0).any() else 0
     return np.where(toxic > 0, 1 + (held > middle), 0)
 
 
-def _fit(grades: np.ndarray, of: np.ndarray, cell: np.ndarray) -> SeverityModel:
-    return SeverityModel(*fit_grades(grades, of, cell, 1 << CELL_BITS, PENALTY, LEAST_DOCUMENTS))
+def _features(known: DataFrame) -> np.ndarray:
+    """Hashes of the terms that toxic documents hold much more often than clean ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(1).to_numpy() > 0
+            for a, b in slices(batch.column(0)):
+                of, term = _terms(batch.column(0)[a:b])
+                term, number = np.unique(term, return_inverse=True)
+                bad = np.bincount(number[toxic[a:b][of]], minlength=len(term))
+                clean = np.bincount(number, minlength=len(term)) - bad
+                arrays = [pa.array(x.view(np.int64)) for x in (term, bad, clean)]
+                yield pa.RecordBatch.from_arrays(arrays, ["term", "bad", "clean"])
+
+    toxic, clean = known.agg(F.count_if(F.col("y") > 0), F.count_if(F.col("y") == 0)).first()
+    counts = known.mapInArrow(count, "term long, bad long, clean long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
+    often = F.col("bad") * max(clean, 1) >= LIFT * F.col("clean") * max(toxic, 1)
+    found = counts.where((F.col("bad") >= LEAST_DOCUMENTS) & often).select("term").toArrow()
+    return np.sort(found["term"].to_numpy().view(np.uint64))
 
 
 def fit_severity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", graded: bool = False) -> SeverityModel:
@@ -73,25 +100,26 @@ def fit_severity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """
     known = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("t"), F.col(label_col).cast("int").alias("y"))
     share = min(1.0, SAMPLE_ROWS / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("t"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else known
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64("t"), F.lit(1_000_000)) < int(share * 1_000_000))
+    features = _features(known)
 
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                of, cell = _presence(batch.column(0)[a:b])
-                of, cell, _ = distinct(of, cell.astype(np.uint64))
+                of, feature = _known(*_terms(batch.column(0)[a:b]), features)
                 ends = np.searchsorted(of, np.arange(b - a + 1))
-                held = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(1)[a:b], held], ["y", "cells"])
+                held = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(1)[a:b], held], ["y", "features"])
 
-    rows = chosen.mapInArrow(terms, "y int, cells array<int>").toArrow().combine_chunks()
+    rows = known.mapInArrow(hold, "y int, features array<int>").toArrow().combine_chunks()
     if not rows.num_rows:
-        return _fit(np.zeros(0, int), np.zeros(0, int), np.zeros(0, int))
-    held = rows["cells"].combine_chunks()
-    cell = held.flatten().to_numpy()
-    of = np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy()))
-    label = rows["y"].to_numpy()
-    return _fit(label if graded else weak_grades(label, of, cell), of, cell)
+        return SeverityModel(features, np.zeros(len(features)), np.full(1, 40.0))
+    held = rows["features"].combine_chunks()
+    size, grades = np.diff(held.offsets.to_numpy()), rows["y"].to_numpy()
+    grades = grades if graded else weak_grades(grades, size)
+    of = np.repeat(np.arange(len(held)), size)
+    return SeverityModel(features, *fit_grades(grades, of, held.flatten().to_numpy(), len(features), PENALTY))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -100,15 +100,19 @@ def _score(runs: Column, ratios: list[float]) -> Column:
 
 
 def _threshold(scored: DataFrame) -> float:
-    """The score that parts accepted from blocked URLs with the fewest errors, both kinds weighing the same."""
+    """The score that parts accepted from blocked URLs with the fewest errors, both kinds weighing the same.
+
+    It lies in the middle between the two neighbouring scores that it parts.
+    """
     bins = scored.groupBy(F.round("score", 2).alias("score")).agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")
     )
     below, every = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     caught = F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.greatest(F.sum("bad").over(every), F.lit(1))
     lost = F.coalesce(F.sum("good").over(below), F.lit(0)) / F.greatest(F.sum("good").over(every), F.lit(1))
-    best = bins.select("score", (caught - lost).alias("gain")).orderBy(F.desc("gain"), "score").first()
-    return best["score"] - 0.005 if best and best["gain"] > 0 else -math.inf
+    middle = (F.col("score") + F.lag("score").over(Window.orderBy("score"))) / 2
+    best = bins.select(middle.alias("cut"), (caught - lost).alias("gain")).orderBy(F.desc("gain"), "cut").first()
+    return best["cut"] if best and best["cut"] is not None and best["gain"] > 0 else -math.inf
 
 
 def filter_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:

@@ -89,18 +89,21 @@ def slices(*columns: pa.Array) -> Iterator[tuple[int, int]]:
         begin = end
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, and the number of the first word of each text (and the total)."""
-    data, ends = text_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    values = table[data]
+def _word_starts(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the words begin; a text never continues a word of the one before it."""
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    heads = ends[:-1][ends[:-1] < len(data)]
+    heads = ends[:-1][ends[:-1] < len(values)]
     begins[heads] = inside[heads]
-    at = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_hashes(texts: pa.Array, table: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and the number of the first word of each text (and the total)."""
+    data, ends = text_bytes(texts)
+    values = table[data]
+    at = _word_starts(values, ends)
     first = np.searchsorted(at, ends)
     if not len(at):
         return np.zeros(0, np.uint64), first
@@ -109,6 +112,23 @@ def word_hashes(texts: pa.Array, table: np.ndarray = WORDS) -> tuple[np.ndarray,
     return mix(sums * inverses[at]), first
 
 
+def prefix_hashes(texts: pa.Array, sizes: tuple[int, ...], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the first bytes of each word, for every size that the word exceeds."""
+    data, ends = text_bytes(texts)
+    values = np.append(table[data], np.zeros(max(sizes) + 1, np.uint64))
+    at = _word_starts(values[: len(data)], ends)
+    of = np.searchsorted(ends, at, "right") - 1
+    last = ends[1:][of]
+    total, longer = np.zeros(len(at), np.uint64), np.ones(len(at), bool)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for j in range(max(sizes) + 1):
+        longer &= (at + j < last) & (values[at + j] != 0)
+        if j in sizes:
+            found.append((of[longer], mix(total[longer] + np.uint64(j))))
+        total = mix(total ^ values[at + j])
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
 def word_texts(first: np.ndarray) -> np.ndarray:
     """For each word the number of its text."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
