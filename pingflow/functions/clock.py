@@ -39,3 +39,10 @@ def clock_epoch(date: Column | str, hour: int, tz: str = "UTC") -> Column:
         F.year(d), F.month(d), F.dayofmonth(d), F.lit(hour), F.lit(0), F.lit(0), F.lit(tz)
     )
     return F.unix_seconds(ts)
+
+
+def hour_of_day(ts: Column | str, date: Column | str = "date") -> Column:
+    """Whole hours from ``date`` 00:00 UTC to ``ts``, 0 to 23; null outside that day."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    hour = F.floor((t - day_start_epoch(date)) / F.lit(3600)).cast("int")
+    return F.when(hour.between(0, 23), hour)

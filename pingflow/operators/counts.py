@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingflow.functions.clock import clock_epoch
+from pingflow.functions.clock import clock_epoch, hour_of_day
 from pingflow.functions.zones import five_char_key, full_key
 from pingflow.operators.homes import dwell_home, first_ping_home, hybrid_home
 from pingflow.operators.prepare import located
+from pingflow.session import cut_lineage
 
 # The three home methods compared side by side, in output column order.
 COMPARED_METHODS = ("home_00_08", "home_00_05", "home_primero")
@@ -63,6 +64,7 @@ def compare_methods(
     row.  Only days on which the first method has rows appear.
     """
     names = list(counts)
+    counts = {names[0]: cut_lineage(counts[names[0]]), **{n: counts[n] for n in names[1:]}}  # also lists the days
     tagged = [
         df.select(
             "date",
@@ -106,6 +108,37 @@ def zone_presence(pings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_presence(pings: DataFrame) -> DataFrame:
+    """Per day, hour (0 to 23 UTC) and padded municipality: distinct ``devices``.
+
+    Pings stamped outside their partition day are left out.
+    """
+    return (
+        located(pings)
+        .groupBy("date", hour_of_day("utc_timestamp").alias("hour"), full_key().alias("cve_mun_full"))
+        .agg(F.count_distinct("caid").alias("devices"))
+        .where(F.col("hour").isNotNull())
+    )
+
+
+def stay_home(pings: DataFrame, end_hour: int = 5) -> DataFrame:
+    """Per day and hybrid home: residents, those seen nowhere else, and the share a week earlier.
+
+    One minimum and maximum per device tell whether all its pings are in its home.
+    """
+    seen = located(pings).groupBy("date", "caid").agg(F.min(full_key()).alias("low"), F.max(full_key()).alias("high"))
+    stayed = (F.col("low") == F.col("home")) & (F.col("high") == F.col("home"))
+    days = cut_lineage(
+        hybrid_home(pings, end_hour=end_hour)
+        .join(seen, ["date", "caid"])
+        .groupBy("date", F.col("home").alias("cve_mun_full"))
+        .agg(F.count(F.lit(1)).alias("residents"), F.count_if(stayed).alias("stayed"))
+        .withColumn("stay_share", F.col("stayed") / F.col("residents"))
+    )
+    before = days.select(F.date_add("date", 7).alias("date"), "cve_mun_full", F.col("stay_share").alias("share_week_before"))
+    return days.join(before, ["date", "cve_mun_full"], "left").select(*days.columns, "share_week_before")
+
+
 def method_agreement(pings: DataFrame, end_hour: int = 5) -> DataFrame:
     """Per day: devices, devices with a dwell home, agreement of hybrid and first-ping homes."""
     homes = hybrid_home(pings, end_hour=end_hour, with_parts=True)
@@ -190,7 +223,8 @@ def count_invariants(pings: DataFrame) -> DataFrame:
 
 
 def require_all(df: DataFrame, flag: str, what: str) -> DataFrame:
-    """Fail the run when any row has ``flag`` false; return ``df`` otherwise."""
+    """Fail the run when any row has ``flag`` false; return the checked rows otherwise."""
+    df = cut_lineage(df)
     bad = df.where(~F.col(flag)).select("date").limit(5).collect()
     if bad:
         days = ", ".join(str(r["date"]) for r in bad)

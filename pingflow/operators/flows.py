@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingflow.functions.clock import hour_of_day
 from pingflow.operators.prepare import located_zones
 from pingflow.operators.sequence import DEFAULT_CHUNK_SECONDS, next_groups
 
@@ -46,6 +47,17 @@ def od_matrix(
     )
 
 
+def od_by_hour(pings: DataFrame, key: str = "underscore") -> DataFrame:
+    """Transitions by the hour of their second ping: ``date, hour, origen, destino, peso``.
+
+    ``hour`` is null when that ping is stamped outside its partition day.
+    """
+    steps = next_groups(located_zones(pings, key)).where(F.col("next_zone") != F.col("zone"))
+    return steps.groupBy(
+        "date", hour_of_day("next_ts").alias("hour"), F.col("zone").alias("origen"), F.col("next_zone").alias("destino")
+    ).agg(F.count(F.lit(1)).alias("peso"))
+
+
 def od_monthly(od: DataFrame) -> DataFrame:
     """Daily flows summed per calendar month: ``month, origen, destino, peso``."""
     return od.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "origen", "destino").agg(

@@ -35,7 +35,8 @@ def connected_components(
     takes the minimum label over a node's neighbours (hash-min) and then
     jumps each label to its own label (pointer jumping), which needs a
     number of rounds logarithmic in the diameter.  ``nodes`` may add nodes
-    without edges; each is its own component.
+    without edges; each is its own component.  Labels that still change after
+    ``max_iter`` rounds are an error.
     """
     keys = list(keys)
     e = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
@@ -66,8 +67,8 @@ def connected_components(
         changed = step.where(F.col("label") != F.col("old")).limit(1).count()
         labels = step.select(*keys, "node", "label")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components still change after {max_iter} rounds")
 
 
 def pagerank_by_graph(
@@ -116,6 +117,8 @@ def pagerank_by_graph(
             r = nxt
             if done:
                 break
+        else:
+            raise RuntimeError(f"ranks still change after {max_iter} rounds")
         res = pd.DataFrame({"node": nodes.astype(str), "rank": r})
         for k in keys:
             res.insert(len(res.columns) - 2, k, pdf[k].iloc[0])
@@ -197,5 +200,5 @@ def pagerank(
         )
         ranks = nxt
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change after {max_iter} rounds")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pingflow.functions.clock import clock_epoch
 from pingflow.functions.zones import five_char_key, full_key, underscore_key, zone_key
-from pingflow.session import broadcast_if_small
 from pingflow.sources.pings import DateLike, restrict_days
 
 # Keys whose nulls are dropped before any per-device ordering by default.
@@ -63,7 +62,7 @@ def restrict_to_zones(pings: DataFrame, zones: DataFrame, column: str = "cvegeo"
     and null blocks never match.  The list is broadcast after a size check.
     """
     allowed = zones.select(F.col("cvegeo").alias(column)).where(F.col(column).isNotNull()).distinct()
-    return pings.join(broadcast_if_small(allowed), on=column, how="left_semi")
+    return pings.join(allowed, on=column, how="left_semi")
 
 
 def within_hours(

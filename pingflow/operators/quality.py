@@ -58,9 +58,9 @@ def quarantine_reason():
     ent, mun, geo = F.col("cve_ent"), F.col("cve_mun"), F.col("cvegeo")
     return (
         F.when(_broken_clock(), F.lit("clock"))
-        .when(ent.isNotNull() & ~ent.rlike("^[0-9]{2}$"), F.lit("ent_format"))
-        .when(mun.isNotNull() & ~mun.rlike("^[0-9]{3}$"), F.lit("mun_format"))
-        .when(geo.isNotNull() & ~geo.rlike("^[0-9]{12}[0-9A]$"), F.lit("block_format"))
+        .when(ent.isNotNull() & ~ent.rlike(r"^[0-9]{2}\z"), F.lit("ent_format"))
+        .when(mun.isNotNull() & ~mun.rlike(r"^[0-9]{3}\z"), F.lit("mun_format"))
+        .when(geo.isNotNull() & ~geo.rlike(r"^[0-9]{12}[0-9A]\z"), F.lit("block_format"))
         .when(
             ent.isNotNull() & mun.isNotNull() & geo.isNotNull() & ~geo.startswith(F.concat(ent, mun)),
             F.lit("block_mismatch"),
@@ -77,7 +77,3 @@ def quarantined(pings: DataFrame) -> DataFrame:
     """The quarantined rows with their reason, repeats kept."""
     return with_quarantine_reason(pings).where(F.col("reason").isNotNull())
 
-
-def clean(pings: DataFrame) -> DataFrame:
-    """The rows that pass every check."""
-    return with_quarantine_reason(pings).where(F.col("reason").isNull()).drop("reason")

@@ -27,7 +27,7 @@ from pingflow.operators import (
     visits,
 )
 from pingflow.plans import daily
-from pingflow.session import scratch_path
+from pingflow.session import cut_lineage, scratch_path
 from pingflow.sources import files
 from pingflow.sources.pings import read_lookup, read_pings, table_path
 
@@ -66,9 +66,7 @@ def available_days(
 def lookup_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Write the cluster lookup as headed CSV and load it back, all values strings."""
     out = scratch_path(spark, "lookup")
-    _clusters(spark, tables).select(F.col("cvegeo").alias("CVEGEO"), "cluster").write.option(
-        "header", True
-    ).csv(out)
+    _clusters(spark, tables).select(F.col("cvegeo").alias("CVEGEO"), "cluster").write.options(**files.CSV_OPTIONS).csv(out)
     return read_lookup(spark, out, fmt="csv").select("cvegeo", "cluster")
 
 
@@ -246,6 +244,16 @@ def zone_presence_daily(spark: SparkSession, tables: str) -> DataFrame:
     return counts.zone_presence(_pings(spark, tables))
 
 
+def hourly_zone_presence(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct devices per municipality and hour of the partition day."""
+    return counts.hourly_presence(_pings(spark, tables))
+
+
+def stay_home_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of residents that never left their home municipality, next to a week earlier."""
+    return counts.stay_home(_pings(spark, tables))
+
+
 def home_method_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Agreement of hybrid and first-ping homes per day."""
     return counts.method_agreement(_pings(spark, tables))
@@ -293,6 +301,11 @@ def od_flows_monthly(spark: SparkSession, tables: str) -> DataFrame:
     return flows.od_monthly(flows.od_matrix(_pings(spark, tables), "underscore"))
 
 
+def od_flows_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Transitions per hour of the partition day in which they end."""
+    return flows.od_by_hour(_pings(spark, tables), "underscore")
+
+
 def od_node_metrics_daily(spark: SparkSession, tables: str) -> DataFrame:
     """In and out degree and strength per municipality and day."""
     return flows.node_metrics(flows.od_matrix(_pings(spark, tables), "underscore"))
@@ -300,7 +313,7 @@ def od_node_metrics_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 def od_edge_frames(spark: SparkSession, tables: str) -> DataFrame:
     """Daily edges with frame numbers and drawing widths."""
-    return flows.edge_frames(flows.od_matrix(_pings(spark, tables), "underscore"))
+    return flows.edge_frames(cut_lineage(flows.od_matrix(_pings(spark, tables), "underscore")))
 
 
 def od_node_universe(spark: SparkSession, tables: str) -> DataFrame:
@@ -315,7 +328,7 @@ def top_od_pairs(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
 
 def od_balance_check(spark: SparkSession, tables: str) -> DataFrame:
     """Degree and strength sums per day; fails when a day is unbalanced."""
-    od = flows.od_matrix(_pings(spark, tables), "underscore")
+    od = cut_lineage(flows.od_matrix(_pings(spark, tables), "underscore"))
     return counts.require_all(flows.od_balance(od), "balanced", "flow balance")
 
 
@@ -387,6 +400,18 @@ def resident_visit_reach(spark: SparkSession, tables: str) -> DataFrame:
     return visits.visit_reach(monthly_visit_network_unrestricted(spark, tables))
 
 
+def monthly_visit_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The study area's monthly outputs written to files; returns the shares by home block."""
+    out = scratch_path(spark, "visit-run")
+    return daily.monthly_visit_run(_pings(spark, tables), out, _allowlist(spark, tables), _clusters(spark, tables))
+
+
+def block_visit_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per study-area block, the share of its pings from each visiting home municipality."""
+    pings = _pings(spark, tables)
+    return visits.block_profiles(pings, homes.first_ping_home(pings, key="block"), _allowlist(spark, tables))
+
+
 # --------------------------------------------------------------- contacts
 
 
@@ -402,9 +427,9 @@ def cell_occupancy(spark: SparkSession, tables: str, min_devices: int = 50) -> D
 
 
 def contact_network_all_zones(spark: SparkSession, tables: str, min_devices: int = 50) -> DataFrame:
-    """Daily co-presence network over all blocks."""
+    """Daily co-presence network over all blocks, from the first ping of the calendar day on."""
     pings = _pings(spark, tables)
-    return contacts.contact_network(pings, _block_homes(pings), min_devices)
+    return contacts.contact_network(pings, _block_homes(pings), min_devices, within_day=True)
 
 
 def contact_network_allowlist(spark: SparkSession, tables: str, min_devices: int = 50) -> DataFrame:
@@ -425,23 +450,23 @@ def contact_network_full_day(spark: SparkSession, tables: str, min_devices: int
     return contacts.contact_network(pings, _block_homes(pings), min_devices, n_windows=288)
 
 
-def contact_totals_by_home(spark: SparkSession, tables: str) -> DataFrame:
+def contact_totals_by_home(spark: SparkSession, tables: str, min_devices: int = 50) -> DataFrame:
     """Per day and home: self and cross contact weight, partners and blocks."""
-    return contacts.contact_totals(contact_network_all_zones(spark, tables))
+    return contacts.contact_totals(contact_network_all_zones(spark, tables, min_devices))
 
 
-def contact_components(spark: SparkSession, tables: str) -> DataFrame:
+def contact_components(spark: SparkSession, tables: str, min_devices: int = 50) -> DataFrame:
     """Groups of home blocks linked by co-presence per day."""
-    network = contact_network_all_zones(spark, tables)
+    network = cut_lineage(contact_network_all_zones(spark, tables, min_devices).select("date", "home1", "home2").distinct())
     nodes = network.select("date", F.explode(F.array("home1", "home2")).alias("node"))
     links = network.where(F.col("home1") != F.col("home2"))
     comp = graph.connected_components(links, src="home1", dst="home2", nodes=nodes)
     return comp.select("date", F.col("node").alias("home"), "component")
 
 
-def single_day_run(spark: SparkSession, tables: str, day: str = "2020-03-30") -> DataFrame:
+def single_day_run(spark: SparkSession, tables: str, day: str = "2020-03-30", min_devices: int = 50) -> DataFrame:
     """One day of homes, contacts and visits written to files; returns the contacts."""
-    return daily.single_day_run(spark, table_path(tables, "pings"), scratch_path(spark, "day"), day)
+    return daily.single_day_run(spark, table_path(tables, "pings"), scratch_path(spark, "day"), day, min_devices)
 
 
 # ---------------------------------------------------------------- quality

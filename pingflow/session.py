@@ -1,22 +1,19 @@
-"""Session-level helpers: scratch storage and size-checked broadcasts."""
+"""Session-level helpers: shared scratch storage and reliable checkpoints."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookups broadcast only below this many rows; above it a shuffle join is used.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory).  When neither is set, a folder under the SQL warehouse is used
-    and registered as the checkpoint directory, so reliable checkpoints work.
+    directory).  In local mode a folder under the SQL warehouse stands in when
+    neither is set.  On a cluster that folder may be on one machine's disk, so
+    there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_pingflow_checkpoints"
     sc.setCheckpointDir(configured)
@@ -44,13 +43,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup only after checking its row count.
-
-    Lookups (allow-lists, cluster labels) are small files, so the count is
-    cheap.  A lookup above ``max_rows`` is returned as is and Spark plans a
-    shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from pingflow.sources.pings import DateLike, available_dates
 _DAY_DIR = re.compile(r"^date=(\d{4}-\d{2}-\d{2})$")
 _DAY_IN_NAME = r"(\d{4})_(\d{2})_(\d{2})"
 
+# Keys are written as they are, blanks at either end included.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -48,7 +51,7 @@ def write_daily_csv(
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .partitionBy(date_col)
         .csv(path)
     )
@@ -85,7 +88,7 @@ def read_daily_csv(
     Values are read with ``schema`` (keys as strings); ``date_col`` is taken
     from each row's file name.
     """
-    df = spark.read.schema(schema).option("header", True).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     name = F.col("_metadata.file_name")
     day = F.make_date(
         F.regexp_extract(name, _DAY_IN_NAME, 1).cast("int"),
@@ -121,27 +124,32 @@ def write_named_daily_csv(
     prefix: str,
     order_by: Sequence[Column | str] = (),
     date_col: str = "date",
+    files_per_day: int = 1,
 ) -> list[str]:
-    """Write one headed CSV per day named ``<prefix>_YYYY_MM_DD.csv`` in ``folder``.
+    """Write headed CSVs named ``<prefix>_YYYY_MM_DD.csv`` in ``folder``; return their paths.
 
     The day itself is not a column of the files; it lives in the name, as the
-    daily hand-off files expect.  Returns the paths written.
+    daily hand-off files expect.  A day that takes several files numbers them
+    (``<prefix>_YYYY_MM_DD_1.csv``, ...).  A file that exists already is an
+    error; the staging folder goes only when every file has its name.
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    write_daily_csv(df, staging, order_by=order_by, date_col=date_col)
+    write_daily_csv(df, staging, order_by=order_by, date_col=date_col, files_per_day=files_per_day)
     fs, stage_root, jvm = _fs(spark, staging)
     written = []
     for day in written_days(spark, staging):
         day_dir = jvm.org.apache.hadoop.fs.Path(stage_root, f"date={day.isoformat()}")
-        parts = [s.getPath() for s in fs.listStatus(day_dir) if s.getPath().getName().endswith(".csv")]
-        target = f"{folder.rstrip('/')}/{prefix}_{day.strftime('%Y_%m_%d')}.csv"
-        tpath = jvm.org.apache.hadoop.fs.Path(target)
-        if fs.exists(tpath):
-            fs.delete(tpath, False)
-        fs.rename(parts[0], tpath)
-        written.append(target)
-    fs.delete(stage_root, True)
+        parts = sorted(s.getPath().toString() for s in fs.listStatus(day_dir) if s.getPath().getName().endswith(".csv"))
+        for number, part in enumerate(parts, 1):
+            suffix = f"_{number}" if len(parts) > 1 else ""
+            target = f"{folder.rstrip('/')}/{prefix}_{day.strftime('%Y_%m_%d')}{suffix}.csv"
+            to = jvm.org.apache.hadoop.fs.Path(target)
+            if fs.exists(to) or not fs.rename(jvm.org.apache.hadoop.fs.Path(part), to):
+                raise FileExistsError(f"{part} can't be moved to {target}")
+            written.append(target)
+    if written:
+        fs.delete(stage_root, True)
     return written
 
 
@@ -168,10 +176,3 @@ def backfill(
         write(compute(pings.where(F.col("date").isin(todo))), out)
     return todo
 
-
-def days_between(start: DateLike, end: DateLike) -> Iterable[dt.date]:
-    """Calendar days of an inclusive range."""
-    a = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
-    b = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
-    for i in range((b - a).days + 1):
-        yield a + dt.timedelta(days=i)
