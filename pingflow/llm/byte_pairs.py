@@ -15,6 +15,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from pingflow.llm.words import slices
 # The split pattern that the vocabulary was made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Ids are decoded so many at a time, whole rows each, which bounds a task's memory.
+DECODE_IDS = 200_000
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes to id, from the content of a rank file."""
@@ -167,20 +171,19 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids"
     """``encoded`` with ``out_col``, the bytes of each row's ids."""
     tokens = {rank: token for token, rank in ranks.items()}
     names = [c for c in encoded.columns if c != out_col]
+    at = names.index(ids_col)
     schema = encoded.select(*(F.col(f"`{c}`") for c in names), F.lit(None).cast("binary").alias(out_col)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = [tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)]
-        length = np.array([len(t) for t in table], np.int64)
-        for batch in batches:
-            column = batch.column(names.index(ids_col)).fill_null([])
-            ids = column.flatten().to_numpy(zero_copy_only=False)
-            held = b"".join(map(table.__getitem__, ids.tolist()))
-            counts = np.diff(column.offsets.to_numpy())
-            ends = np.concatenate([[0], np.cumsum(length[ids])])[np.concatenate([[0], np.cumsum(counts)])]
-            out = pa.Array.from_buffers(
-                pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(held)]
-            )
-            yield pa.RecordBatch.from_arrays([*batch.columns, out], [*names, out_col])
+        for whole in batches:
+            begin, total = 0, np.cumsum(pc.fill_null(pc.list_value_length(whole.column(at)), 0).to_numpy(zero_copy_only=False))
+            while begin < len(total):
+                end = int(np.searchsorted(total, (total[begin - 1] if begin else 0) + DECODE_IDS, "right"))
+                batch = whole.slice(begin, max(end - begin, 1))
+                begin += len(batch)
+                rows = [x.values for x in batch.column(at)]
+                texts = [b"".join(map(table.__getitem__, ids.to_pylist())) if ids else b"" for ids in rows]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*names, out_col])
 
     return encoded.select(*(F.col(f"`{c}`") for c in names)).mapInArrow(run, schema)
