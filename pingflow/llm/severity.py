@@ -21,9 +21,10 @@ from pingflow.llm.words import TERMS, distinct, prefix_hashes, slices, text_term
 # At most about this many labelled documents are used for fitting.
 SAMPLE_ROWS = 20_000
 # A term is a feature if at least so many toxic documents hold it, and so many
-# times as often as clean ones.
+# times as often as clean ones, and the excess is so many standard deviations of chance.
 LEAST_DOCUMENTS = 4
 LIFT = 3
+DEVIATIONS = 4
 PENALTY = 2e-4
 # Sizes in bytes of the beginnings of terms that count as terms too.
 STEMS = (4, 5, 6)
@@ -87,7 +88,9 @@ def _features(known: DataFrame) -> np.ndarray:
     toxic, clean = known.agg(F.count_if(F.col("y") > 0), F.count_if(F.col("y") == 0)).first()
     counts = known.mapInArrow(count, "term long, bad long, clean long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
     often = F.col("bad") * max(clean, 1) >= LIFT * F.col("clean") * max(toxic, 1)
-    found = counts.where((F.col("bad") >= LEAST_DOCUMENTS) & often).select("term").toArrow()
+    chance = (F.col("bad") + F.col("clean")) * (toxic / max(toxic + clean, 1))
+    sure = F.col("bad") - chance >= DEVIATIONS * F.sqrt(chance)
+    found = counts.where((F.col("bad") >= LEAST_DOCUMENTS) & often & sure).select("term").toArrow()
     return np.sort(found["term"].to_numpy().view(np.uint64))
 
 
