@@ -9,9 +9,8 @@ proportion to it.
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Iterator
-from heapq import heappop, heappush
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Ids are decoded so many at a time, whole rows each, which bounds a task's memory.
 DECODE_IDS = 200_000
+# New runs are merged together until they have so many bytes.
+MERGE_BYTES = 1 << 16
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -43,86 +44,116 @@ class BytePairs:
         self.find = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
         self.cache = PieceCache(self._pieces, limit=400_000)
-
-    def merge(self, run: bytes) -> list[int]:
-        """Ids of one run of the split pattern.
-
-        The pair of lowest rank merges first, and the leftmost of that rank.  A
-        bucket's positions are a heap; ``leaves`` has a bit for each rank in use
-        and ``top`` one for each leaf with a bit.
+        self.bytes = np.array([ranks.get(bytes([i]), -1) for i in range(256)])
+        pairs = [(token[0] << 8 | token[1], rank) for token, rank in ranks.items() if len(token) == 2]
+        self.pairs = np.full(1 << 16, -1)
+        self.pairs[[p for p, _ in pairs]] = [rank for _, rank in pairs]
+
+    def merge(self, runs: Sequence[bytes]) -> list[bytes]:
+        """Ids of each run of the split pattern, four bytes each; no run may be empty.
+
+        In a run, the pair of lowest rank merges first, and the leftmost of that
+        rank.  Runs don't touch each other, so all share one queue: ``buckets``
+        has the positions of each rank, ``leaves`` a bit for each rank in use and
+        ``top`` a bit for each leaf with a bit.
         """
-        find = self.ranks.get
-        whole = find(run)
-        if whole is not None:
-            return [whole]
-        n = len(run)
-        after = list(range(1, n + 2))  # where the token at a position ends
-        before = list(range(-1, n))
-        waiting: list[int | None] = [find(run[i : i + 2]) for i in range(n - 1)]  # rank with the right neighbour
-        waiting += [None, None]
+        find, data = self.ranks.get, b"".join(runs)
+        n, ends = len(data), np.cumsum([len(run) for run in runs])
+        values = np.frombuffer(data, np.uint8).astype(np.int64)
+        first = np.append(self.pairs[values[:-1] << 8 | values[1:]], -1)
+        first[ends - 1] = -1
+        waiting = first.tolist()  # rank of each token with its right neighbour
+        ids = self.bytes[values].tolist()
+        after = list(range(1, n + 1))  # where the token at a position ends
+        links = np.arange(-1, n)
+        links[0] = links[ends] = -1
+        before = links.tolist()  # the left neighbour; -1 where a run begins
         buckets: dict[int, list[int]] = {}
-        leaves: dict[int, int] = {}
+        leaves = [0] * ((max(self.ranks.values(), default=0) >> 8) + 1)
         top = 0
-        for i in range(n - 1):
+        for i in np.flatnonzero(first >= 0).tolist():
             rank = waiting[i]
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
-                else:
-                    buckets[rank] = [i]
-                    leaf = rank >> 8
-                    leaves[leaf] = leaves.get(leaf, 0) | 1 << (rank & 255)
-                    top |= 1 << leaf
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                leaves[rank >> 8] |= 1 << (rank & 255)
+                top |= 1 << (rank >> 8)
         while top:
             leaf = (top & -top).bit_length() - 1
             bits = leaves[leaf]
             rank = leaf << 8 | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                bits &= bits - 1
-                leaves[leaf] = bits
-                if not bits:
-                    top &= top - 1
-            if waiting[i] != rank:
-                continue  # one of its tokens has merged meanwhile
-            middle = after[i]
-            end = after[i] = after[middle]
-            waiting[middle] = None
-            before[end] = i
-            for left in (before[i], i):
-                right = after[left]
-                if left < 0 or right >= n:
-                    if left >= 0:
-                        waiting[left] = None
-                    continue
-                pair = waiting[left] = find(run[left : after[right]])
-                if pair is not None:
-                    if pair in buckets:
-                        heappush(buckets[pair], left)
-                    else:
-                        buckets[pair] = [left]
-                        leaf = pair >> 8
-                        leaves[leaf] = leaves.get(leaf, 0) | 1 << (pair & 255)
-                        top |= 1 << leaf
-        out, i = [], 0
-        while i < n:
-            out.append(find(run[i : after[i]]))
-            i = after[i]
-        return out
-
-    def _run(self, run: str) -> bytes:
-        ids = self.known.get(run)
-        if ids is None:
-            if len(self.known) >= self.cache.limit:
-                self.known.clear()
-            ids = self.known[run] = array("i", self.merge(run.encode())).tobytes()
-        return ids
+            leaves[leaf] = bits = bits & (bits - 1)
+            if not bits:
+                top &= top - 1
+            bucket = buckets.pop(rank)
+            if len(bucket) > 1:
+                bucket.sort()
+            for k, i in enumerate(bucket):
+                if waiting[i] != rank:
+                    continue  # one of its tokens has merged meanwhile
+                middle = after[i]
+                end = after[i] = after[middle]
+                ids[i], ids[middle] = rank, -1
+                waiting[i] = waiting[middle] = -1
+                lowest = rank
+                left, right = before[i], before[end]
+                if left >= 0:
+                    pair = waiting[left] = find(data[left:end], -1)
+                    if pair >= 0:
+                        if pair in buckets:
+                            buckets[pair].append(left)
+                        else:
+                            buckets[pair] = [left]
+                            leaves[pair >> 8] |= 1 << (pair & 255)
+                            top |= 1 << (pair >> 8)
+                        if pair < lowest:
+                            lowest = pair
+                if right >= 0:
+                    before[end] = i
+                    pair = waiting[i] = find(data[i : after[end]], -1)
+                    if pair >= 0:
+                        if pair in buckets:
+                            buckets[pair].append(i)
+                        else:
+                            buckets[pair] = [i]
+                            leaves[pair >> 8] |= 1 << (pair & 255)
+                            top |= 1 << (pair >> 8)
+                        if pair < lowest:
+                            lowest = pair
+                if lowest < rank and k + 1 < len(bucket):  # the new pair goes before the rest of the bucket
+                    buckets[rank] = bucket[k + 1 :]
+                    leaves[leaf] |= 1 << (rank & 255)
+                    top |= 1 << leaf
+                    break
+        found = np.array(ids, np.int32)
+        live = found >= 0
+        cuts = [0, *(4 * np.cumsum(live)[ends - 1]).tolist()]
+        packed = found[live].tobytes()
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _learn(self, runs: list[str]) -> None:
+        """Put the ids of new runs into ``known``, so many bytes at a time."""
+        held, size = [], 0
+        for k, run in enumerate(runs):
+            rank = self.ranks.get(code := run.encode())
+            if rank is None:
+                held.append((run, code))
+                size += len(code)
+            else:
+                self.known[run] = rank.to_bytes(4, "little")
+            if held and (size >= MERGE_BYTES or k + 1 == len(runs)):
+                names, codes = zip(*held, strict=True)
+                self.known.update(zip(names, self.merge(codes), strict=True))
+                held, size = [], 0
 
     def _pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            yield b"".join(map(self._run, self.find(piece)))
+        cut = [self.find(piece) for piece in pieces]
+        seen = set(chain.from_iterable(cut))
+        if len(self.known) + len(seen) > self.cache.limit:
+            self.known.clear()
+        self._learn([run for run in seen if run not in self.known])
+        return (b"".join(map(self.known.__getitem__, runs)) for runs in cut)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null counts as empty."""
@@ -175,15 +206,18 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids"
     schema = encoded.select(*(F.col(f"`{c}`") for c in names), F.lit(None).cast("binary").alias(out_col)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)]
+        table = pa.array([tokens.get(i, b"") for i in range(max(tokens, default=0) + 1)], pa.binary())
         for whole in batches:
             begin, total = 0, np.cumsum(pc.fill_null(pc.list_value_length(whole.column(at)), 0).to_numpy(zero_copy_only=False))
             while begin < len(total):
-                end = int(np.searchsorted(total, (total[begin - 1] if begin else 0) + DECODE_IDS, "right"))
-                batch = whole.slice(begin, max(end - begin, 1))
-                begin += len(batch)
-                rows = [x.values for x in batch.column(at)]
-                texts = [b"".join(map(table.__getitem__, ids.to_pylist())) if ids else b"" for ids in rows]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*names, out_col])
+                before = int(total[begin - 1]) if begin else 0
+                end = max(int(np.searchsorted(total, before + DECODE_IDS, "right")), begin + 1)
+                batch = whole.slice(begin, end - begin)
+                # The tokens in a row are the texts in a row; only the ends differ.
+                parts = table.take(batch.column(at).flatten())
+                ends = np.concatenate([[0], np.cumsum(pc.binary_length(parts).to_numpy())])[np.append(0, total[begin:end] - before)]
+                texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), parts.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*names, out_col])
+                begin = end
 
     return encoded.select(*(F.col(f"`{c}`") for c in names)).mapInArrow(run, schema)
