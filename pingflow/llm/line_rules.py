@@ -86,19 +86,28 @@ def _keys(host_col: str, text_col: str) -> list[Column]:
     return [F.xxhash64(host_col).alias("_host"), F.xxhash64(F.lit(1), text_col).alias("_document")]
 
 
-def _document_lines(documents: DataFrame, host_col: str, text_col: str) -> DataFrame:
-    """The lines of each document with their place, number of words and surroundings."""
-    each = F.transform(
-        _lines(F.col(text_col)),
-        lambda line: F.struct(_line_hash(line).alias("line"), F.size(F.split(F.trim(line), r"\s+")).alias("words")),
+def _hashed_lines(documents: DataFrame, host_col: str, text_col: str) -> DataFrame:
+    """One stored row per document: its keys, and the hash and number of words of each line."""
+    lines = _lines(F.col(text_col))
+    return cut_lineage(
+        documents.select(
+            *_keys(host_col, text_col),
+            F.transform(lines, _line_hash).alias("hashes"),
+            F.transform(lines, lambda line: F.size(F.split(F.trim(line), r"\s+"))).alias("sizes"),
+        )
     )
-    held = documents.select(*_keys(host_col, text_col), each.alias("lines"))
-    held = held.withColumn("hashes", F.array_sort(F.array_distinct(F.col("lines.line"))))
-    total = F.aggregate("lines", F.lit(0), lambda a, x: a + x["words"])
-    first, second = (F.get("hashes", F.lit(i)) for i in (0, 1))
-    rows = held.select("_host", "_document", total.alias("total"), first.alias("s1"), second.alias("s2"), F.posexplode("lines").alias("at", "l"))
-    around = F.when(F.col("l.line") == F.col("s1"), F.col("s2")).otherwise(F.col("s1"))
-    return rows.select("_host", "_document", "total", "at", "l.line", "l.words", around.alias("around"))
+
+
+def _common_lines(hashed: DataFrame, least: int, share: float) -> DataFrame:
+    """Lines of ``_hashed_lines`` above the limits: ``_host``, ``line`` and ``n`` documents."""
+    held = hashed.withColumn("distinct", F.array_sort(F.array_distinct("hashes")))
+    first, second = (F.get("distinct", F.lit(i)) for i in (0, 1))
+    lines = held.select("_host", "_document", first.alias("s1"), second.alias("s2"), F.explode("distinct").alias("line"))
+    around = F.when(F.col("line") == F.col("s1"), F.col("s2")).otherwise(F.col("s1")).alias("around")
+    groups = lines.select("_host", "line", around, "_document").distinct().groupBy("_host", "line", "around").agg(F.count(F.lit(1)).alias("n"))
+    counts = groups.groupBy("_host", "line").agg((F.sum("n") - F.max("n") + 1).alias("n")).where(F.col("n") > least)
+    hosts = hashed.groupBy("_host").agg(F.count(F.lit(1)).alias("documents"))
+    return counts.join(hosts, "_host").where(F.col("n") > share * F.col("documents")).select("_host", "line", "n")
 
 
 def boilerplate_lines(
@@ -109,18 +118,18 @@ def boilerplate_lines(
     ``n`` counts distinct texts, and texts with the same surroundings of the line
     once.  A missing host is a host of its own.
     """
-    lines = _document_lines(documents, host_col, text_col).select("_host", "line", "around", "_document").distinct()
-    groups = lines.groupBy("_host", "line", "around").agg(F.count(F.lit(1)).alias("n"))
-    counts = groups.groupBy("_host", "line").agg((F.sum("n") - F.max("n") + 1).alias("n")).where(F.col("n") > least)
-    hosts = documents.groupBy(_keys(host_col, text_col)[0]).agg(F.count(F.lit(1)).alias("documents"))
-    return counts.join(hosts, "_host").where(F.col("n") > share * F.col("documents")).select("_host", "line", "n")
+    return _common_lines(_hashed_lines(documents, host_col, text_col), least, share)
 
 
 def _judged(documents: DataFrame, host_col: str, text_col: str) -> DataFrame:
     """``documents`` with their keys, counts, boilerplate lines, the share of words in those, and ``kept``."""
+    hashed = _hashed_lines(documents, host_col, text_col)
     part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
-    common = boilerplate_lines(documents, host_col, text_col).select("_host", "line", part)
-    lines = _document_lines(documents, host_col, text_col).withColumn("part", F.pmod("_document", F.lit(SPREAD)).cast("int"))
+    common = _common_lines(hashed, LEAST_DOCUMENTS, LARGEST_SHARE).select("_host", "line", part)
+    total = F.aggregate("sizes", F.lit(0), lambda a, x: a + x).alias("total")
+    lines = hashed.select("_host", "_document", "sizes", total, F.posexplode("hashes").alias("at", "line"))
+    lines = lines.select("_host", "_document", "total", "at", "line", F.get("sizes", F.col("at")).alias("words"))
+    lines = lines.withColumn("part", F.pmod("_document", F.lit(SPREAD)).cast("int"))
     # Rows that repeat a document repeat its lines at the same places.
     found = lines.join(common, ["_host", "line", "part"]).select("_host", "_document", "total", "at", "line", "words").distinct()
     shares = found.groupBy("_host", "_document").agg(
