@@ -4,8 +4,12 @@ Each document is the set of its five-word shingles, weighted by how often the
 document holds them and how few documents share them.  Improved consistent
 weighted sampling draws ``bands * rows`` samples per document, so that two
 documents agree in a sample with the probability of their weighted Jaccard
-similarity.  Documents that agree in all samples of a band become candidates,
-and the exact similarity of the whole texts decides.
+similarity.  Documents that agree in all samples of a band share a bucket, and
+the exact similarity of the whole texts decides.
+
+First, each member of a bucket is compared with two others only.  Where that
+leaves members in different classes, an exact filter finds the pairs among them
+that can still be similar enough: such texts share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingflow.llm.words import cells, document_shares, mix, slices, text_shingles, word_hashes, word_texts
@@ -101,13 +105,12 @@ def similarities(a: pa.Array, b: pa.Array, weights: np.ndarray) -> np.ndarray:
     return shared / np.maximum(total - shared, 1e-12)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (centre, node) of different texts that share a bucket.
+def _met_centres(texts: DataFrame) -> DataFrame:
+    """Every member of a bucket that holds several texts: ``bucket, part, node, centres``.
 
-    Every member of a bucket is paired with two others alone: the bucket's centre,
-    which is the text that meets most others over all its buckets, and the text
-    with the smallest id.  So the number of pairs grows with the number of texts,
-    not with its square.
+    A bucket has one or two centres: the text that meets most others over all its
+    buckets, and the text with the smallest id.  Comparing each member with those
+    alone, the number of pairs grows with the number of texts, not with its square.
     """
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -121,9 +124,55 @@ def _candidates(texts: DataFrame) -> DataFrame:
         .select("bucket", F.array_distinct(F.array(-F.col("top.minus"), "first")).alias("centres"), part)
     )
     spread = met.select("bucket", "node", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int").alias("part"))
-    met_by = spread.join(centres, ["bucket", "part"]).select(F.explode("centres").alias("centre"), "node")
-    pair = [F.least("centre", "node").alias("centre"), F.greatest("centre", "node").alias("node")]
-    return met_by.where("centre != node").select(*pair).distinct()
+    return cut_lineage(spread.join(centres, ["bucket", "part"]))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("centre"), F.greatest(a, b).alias("node")]
+
+
+def _unsettled(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts that share a bucket with one of another class without being compared: ``node, component``."""
+    rest = met.where(~F.array_contains("centres", F.col("node"))).select("bucket", "part", "node")
+    rest = rest.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    mixed = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return rest.join(mixed.where("least < most").select("bucket", part), ["bucket", "part"]).select("node", "component").distinct()
+
+
+def rarest_shingles(texts: pa.Array, weights: np.ndarray, shares: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """Shingles of which two texts share one if they are similar enough: text, shingle, ``rest``, and each text's weight.
+
+    ``rest`` is what the text weighs from that shingle on, in one order of all
+    shingles, rare ones first.  The list ends where the rest weighs less than what
+    the text must share with any similar one.
+    """
+    of, shingle, count = text_shingles(texts)
+    weight = count * weights[cells(shingle)]
+    order = np.lexsort((shingle, shares[cells(shingle)], of))
+    of, shingle, weight = of[order], shingle[order], weight[order]
+    total = np.bincount(of, weight, len(texts))
+    before = np.cumsum(weight) - weight
+    rest = np.cumsum(total)[of] - before + 1e-6
+    listed = rest >= similarity * total[of]
+    return of[listed], shingle[listed], rest[listed], total
+
+
+def _similar_enough(listed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes that share a listed shingle, of ``node, component, size, shingle, rest``.
+
+    From the first shingle that two texts share, both must still hold the weight that
+    similar texts of their sizes have in common.  A shingle's largest class is
+    not paired with itself, so a large group of near copies costs no more than its
+    size for each text outside it.
+    """
+    held = listed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    held = held.groupBy("shingle").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("classes"))
+    listed = cut_lineage(listed.join(held.where("classes > 1").select("shingle", "largest"), "shingle"))
+    a, b = listed.where("component != largest").alias("a"), listed.alias("b")
+    common = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size"))
+    fits = (F.col("a.component") != F.col("b.component")) & (F.least("a.rest", "b.rest") >= common)
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).select(*_pair("a.node", "b.node")).distinct()
 
 
 def near_duplicates(
@@ -157,9 +206,6 @@ def near_duplicates(
     texts = cut_lineage(
         signed.where("id is not null").groupBy("k1", "k2").agg(F.min("id").alias("node"), F.first("buckets").alias("buckets"))
     )
-    pairs = cut_lineage(_candidates(texts))
-    wanted = pairs.select(F.explode(F.array("centre", "node")).alias("id")).distinct()
-    compared = cut_lineage(held.join(wanted, "id", "left_semi"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,13 +214,37 @@ def near_duplicates(
                 near = similarities(part.column(2), part.column(3), weights) >= similarity
                 yield part.select([0, 1]).filter(pa.array(near))
 
-    links = (
-        pairs.join(compared.select(F.col("id").alias("node"), F.col("text").alias("node_text")), "node")
-        .join(compared.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
-        .select("centre", "node", "centre_text", "node_text")
-        .mapInArrow(verify, "centre long, node long")
-    )
-    classes = connected_components(cut_lineage(links), "centre", "node", keys=())
+    def linked(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("centre", "node")).alias("id")).distinct()
+        compared = cut_lineage(held.join(wanted, "id", "left_semi"))
+        return cut_lineage(
+            pairs.join(compared.select(F.col("id").alias("node"), F.col("text").alias("node_text")), "node")
+            .join(compared.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
+            .select("centre", "node", "centre_text", "node_text")
+            .mapInArrow(verify, "centre long, node long")
+        )
+
+    met = _met_centres(texts)
+    pairs = met.select(F.explode("centres").alias("centre"), "node").where("centre != node")
+    pairs = cut_lineage(pairs.select(*_pair("centre", "node")).distinct())
+    links = linked(pairs)
+    classes = connected_components(links, "centre", "node", keys=())
+    unsettled = cut_lineage(_unsettled(met, classes))
+    if not unsettled.isEmpty():
+        rest = cut_lineage(held.join(unsettled, held["id"] == unsettled["node"]).select("node", "component", "text"))
+        shares = document_shares(rest.select("text"), text_shingles)
+
+        def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for a, b in slices(batch.column(2)):
+                    of, shingle, left, size = rarest_shingles(batch.column(2)[a:b], weights, shares, similarity)
+                    named = [batch.column(k)[a:b].take(pa.array(of)) for k in (0, 1)]
+                    arrays = [*named, pa.array(size[of]), pa.array(shingle.view(np.int64)), pa.array(left)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["node", "component", "size", "shingle", "rest"])
+
+        listed = rest.mapInArrow(list_rarest, "node long, component long, size double, shingle long, rest double")
+        more = cut_lineage(_similar_enough(cut_lineage(listed), similarity).join(pairs, ["centre", "node"], "left_anti"))
+        classes = connected_components(links.unionByName(linked(more)), "centre", "node", keys=())
     named = texts.select("k1", "k2", "node").join(classes, "node", "left")
     named = cut_lineage(named.select("k1", "k2", F.coalesce("component", "node").alias("class_id")))
     out = signed.select("id", "k1", "k2").join(named, ["k1", "k2"], "left")

@@ -85,6 +85,15 @@ def test_near_copies_share_a_class(spark):
     assert sum(r["first"] for r in got) == 80
 
 
+def test_near_copies_within_a_large_family_of_one_template_are_found(spark):
+    template, rows = words(300, 1), []
+    for pair in range(1000):
+        own = words(10, 10_000 + pair)
+        rows += [(2 * pair + k, " ".join(template + own + words(14, 20_000 + 2 * pair + k))) for k in range(2)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_similarity_is_the_weighted_share_of_shingles():
     import pyarrow as pa
 
