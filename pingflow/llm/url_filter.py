@@ -4,9 +4,10 @@ Two models learn from the URLs that the rules decide, one from accepted and one
 from blocked ones.  Each predicts a character from up to two before it: the
 longer context is trusted as far as it was seen, and the shorter one fills in.
 A URL's mean difference in log-likelihood per character is compared with a
-threshold that is calibrated on URLs kept out of the models.
+threshold that is calibrated on URLs kept out of a first pair of models; the final
+pair learns from all.
 
-Characters fall into 32 classes, so a model is a table of fixed size, and a URL
+Characters fall into 41 classes, so a model is a table of fixed size, and a URL
 is scored by one expression without any join.
 """
 
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 
 from pingflow.session import cut_lineage
 
-# At most about this many URLs with a rule are used for fitting and calibration.
-SAMPLE_ROWS = 1_000_000
 # The weight of the shorter context, in observations.
 SMOOTHING = 4.0
 
-_PLAIN = "abcdefghijklmnopqrstuvwxyz/.-"
-_CLASSES = 32  # 0: before the start; 1 to 29: _PLAIN; 30: digits; 31: any other character
+_PLAIN = "abcdefghijklmnopqrstuvwxyz0123456789/.-"
+_CLASSES = 41  # 0: before the start; 1 to 39: _PLAIN; 40: any other character
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -56,11 +55,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 def _runs(host: Column, path: Column) -> Column:
     """Each character of host and path with the two before it, as the number of a run of three classes."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0"), r"[^a-z0/.\-]", "_")
+    plain = F.regexp_replace(F.lower(F.concat(host, path)), r"[^a-z0-9/.\-]", "_")
     marked = F.concat(F.lit("  "), plain)
 
     def place(i: Column) -> Column:  # 0 for the marks of the start
-        return F.instr(F.lit(_PLAIN + "0_"), F.substring(marked, i, F.lit(1)))
+        return F.instr(F.lit(_PLAIN + "_"), F.substring(marked, i, F.lit(1)))
 
     run = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(plain), F.lit(1))),
@@ -69,11 +68,11 @@ def _runs(host: Column, path: Column) -> Column:
     return F.when(F.length(plain) > 0, run).otherwise(F.array().cast("array<int>"))
 
 
-def _log_ratios(labelled: DataFrame) -> list[float]:
-    """For every run, the log of how much likelier its last class is in accepted URLs than in blocked ones."""
+def _log_ratios(counts: DataFrame) -> list[float]:
+    """From counts ``n`` by ``accepted`` and ``run``: for every run, the log of how much likelier its last class is in accepted URLs than in blocked ones."""
     size = _CLASSES**3
-    seen = labelled.select("accepted", F.explode("runs").alias("run")).groupBy("accepted", "run").agg(F.count(F.lit(1)).alias("n"))
-    grid = labelled.sparkSession.range(2 * size).select((F.col("id") >= size).alias("accepted"), (F.col("id") % size).cast("int").alias("run"))
+    seen = counts.groupBy("accepted", "run").agg(F.sum("n").alias("n"))
+    grid = counts.sparkSession.range(2 * size).select((F.col("id") >= size).alias("accepted"), (F.col("id") % size).cast("int").alias("run"))
     table = grid.join(seen, ["accepted", "run"], "left").select(
         "accepted",
         "run",
@@ -129,14 +128,14 @@ def filter_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], id
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
     accepted = F.col("rule").isin(*allow)
     known = judged.where(F.col("rule").isNotNull())
-    n = known.count()
-    share = min(1.0, SAMPLE_ROWS / max(n, 1))
-    draw = F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) / 1_000_000
-    labelled = known.where(draw < share).select(accepted.alias("accepted"), _runs(F.col("host"), F.col("path")).alias("runs"), draw.alias("draw"))
+    kept_out = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 4
+    labelled = known.select(accepted.alias("accepted"), _runs(F.col("host"), F.col("path")).alias("runs"), kept_out.alias("kept_out"))
     labelled = cut_lineage(labelled)
-    kept_out = F.col("draw") >= 0.8 * share
-    ratios = _log_ratios(labelled.where(~kept_out))
-    threshold = _threshold(labelled.where(kept_out).select("accepted", _score(F.col("runs"), ratios).alias("score")))
+    runs = labelled.select("accepted", "kept_out", F.explode("runs").alias("run"))
+    counts = cut_lineage(runs.groupBy("accepted", "kept_out", "run").agg(F.count(F.lit(1)).alias("n")))
+    trial = _log_ratios(counts.where("not kept_out"))
+    threshold = _threshold(labelled.where("kept_out").select("accepted", _score(F.col("runs"), trial).alias("score")))
+    ratios = _log_ratios(counts)
     out = judged.withColumn("score", _score(_runs(F.col("host"), F.col("path")), ratios))
     good = F.when(F.col("rule").isNull(), F.col("score") >= F.lit(threshold)).otherwise(accepted)
     return out.select(id_col, "host", "path", "rule", F.when(good, "allow").otherwise("block").alias("verdict"), "score")

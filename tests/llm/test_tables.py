@@ -47,6 +47,14 @@ def test_url_rules_and_models(spark):
     assert url_filter.filter_urls(pages.where("false"), ["org/"], []).count() == 0
 
 
+def test_url_models_tell_digits_apart(spark):
+    known = [(i, f"http://s.com/{1 + i % 2}/{'xyz'[i % 3]}{'abcdefg'[i % 7]}") for i in range(400)]
+    pages = spark.createDataFrame([*known, *((400 + i, f"http://t.com/{1 + i % 2}/{'xyz'[i % 3]}") for i in range(20))], "page_id long, url string")
+    got = {r["page_id"]: r for r in url_filter.filter_urls(pages, ["s.com/1/"], ["s.com/2/"]).collect()}
+    assert [got[400 + i]["rule"] for i in range(20)] == [None] * 20
+    assert [got[400 + i]["verdict"] for i in range(20)] == ["allow", "block"] * 10
+
+
 def test_each_participant_is_the_assistant_once(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello <|im_end|>"), (1, 2, "bob", "Hi"), (1, 3, "ann", None), (None, None, None, "Alone")]
     turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
