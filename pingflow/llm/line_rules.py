@@ -4,9 +4,8 @@ A host's pages share menus, notices and footers.  A line that stands in too many
 documents of its host is such boilerplate and is removed; a document that loses
 nearly all its words with those lines is rejected.
 
-Copies of one text also repeat its lines, but are no boilerplate.  So documents
-that repeat a line in the same surroundings count once: surroundings are told by
-the smallest hash among the document's other lines.
+Copies of one text also repeat its lines, but are no boilerplate.  So documents of
+a host with the same lines, apart from case, digits, white space and order, count once.
 """
 
 from __future__ import annotations
@@ -100,12 +99,10 @@ def _hashed_lines(documents: DataFrame, host_col: str, text_col: str) -> DataFra
 
 def _common_lines(hashed: DataFrame, least: int, share: float) -> DataFrame:
     """Lines of ``_hashed_lines`` above the limits: ``_host``, ``line`` and ``n`` documents."""
-    held = hashed.withColumn("distinct", F.array_sort(F.array_distinct("hashes")))
-    first, second = (F.get("distinct", F.lit(i)) for i in (0, 1))
-    lines = held.select("_host", "_document", first.alias("s1"), second.alias("s2"), F.explode("distinct").alias("line"))
-    around = F.when(F.col("line") == F.col("s1"), F.col("s2")).otherwise(F.col("s1")).alias("around")
-    groups = lines.select("_host", "line", around, "_document").distinct().groupBy("_host", "line", "around").agg(F.count(F.lit(1)).alias("n"))
-    counts = groups.groupBy("_host", "line").agg((F.sum("n") - F.max("n") + 1).alias("n")).where(F.col("n") > least)
+    texts = hashed.select("_host", F.array_sort(F.array_distinct("hashes")).alias("lines"))
+    texts = texts.groupBy("_host", F.xxhash64("lines").alias("text")).agg(F.first("lines").alias("lines"))
+    lines = texts.select("_host", F.explode("lines").alias("line"))
+    counts = lines.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
     hosts = hashed.groupBy("_host").agg(F.count(F.lit(1)).alias("documents"))
     return counts.join(hosts, "_host").where(F.col("n") > share * F.col("documents")).select("_host", "line", "n")
 
@@ -115,8 +112,7 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Lines above the limits: hashes ``_host`` and ``line``, and ``n`` documents.
 
-    ``n`` counts distinct texts, and texts with the same surroundings of the line
-    once.  A missing host is a host of its own.
+    ``n`` counts documents, those with the same lines once.  A missing host is a host of its own.
     """
     return _common_lines(_hashed_lines(documents, host_col, text_col), least, share)
 

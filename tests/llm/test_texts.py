@@ -69,6 +69,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert len(cleaned) == 80 and notice not in cleaned[3] and cleaned[200] == copies[0][1]
 
 
+def test_pages_of_menu_lines_are_rejected(spark):
+    menu = [" ".join(words(6, 700 + k)) for k in range(20)]
+    pages = [(i, "\n".join([*menu, " ".join(words(6, i))]), "a") for i in range(60)]
+    table = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    assert line_rules.boilerplate_lines(table).count() == 20
+    assert not any(r["kept"] for r in line_rules.judge_documents(table).collect())
+
+
 def test_near_copies_share_a_class(spark):
     rows, group = [], {}
     for g in range(30):
