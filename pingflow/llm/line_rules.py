@@ -17,10 +17,9 @@ from pingflow.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 5
-# A line is boilerplate if it stands in more than this many documents of its host
-# and in more than this share of them.
+# A line is boilerplate if it stands in more than this many documents of its host,
+# however many the host has.
 LEAST_DOCUMENTS = 20
-LARGEST_SHARE = 0.05
 # A document is depleted if boilerplate holds more than this share of its words.
 DEPLETED = 0.8
 # A boilerplate line meets the documents that hold it in this many tasks.
@@ -97,31 +96,27 @@ def _hashed_lines(documents: DataFrame, host_col: str, text_col: str) -> DataFra
     )
 
 
-def _common_lines(hashed: DataFrame, least: int, share: float) -> DataFrame:
-    """Lines of ``_hashed_lines`` above the limits: ``_host``, ``line`` and ``n`` documents."""
+def _common_lines(hashed: DataFrame, least: int) -> DataFrame:
+    """Lines of ``_hashed_lines`` above the limit: ``_host``, ``line`` and ``n`` documents."""
     texts = hashed.select("_host", F.array_sort(F.array_distinct("hashes")).alias("lines"))
     texts = texts.groupBy("_host", F.xxhash64("lines").alias("text")).agg(F.first("lines").alias("lines"))
     lines = texts.select("_host", F.explode("lines").alias("line"))
-    counts = lines.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
-    hosts = hashed.groupBy("_host").agg(F.count(F.lit(1)).alias("documents"))
-    return counts.join(hosts, "_host").where(F.col("n") > share * F.col("documents")).select("_host", "line", "n")
+    return lines.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
 
 
-def boilerplate_lines(
-    documents: DataFrame, host_col: str = "source", text_col: str = "text", least: int = LEAST_DOCUMENTS, share: float = LARGEST_SHARE
-) -> DataFrame:
-    """Lines above the limits: hashes ``_host`` and ``line``, and ``n`` documents.
+def boilerplate_lines(documents: DataFrame, host_col: str = "source", text_col: str = "text", least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Lines above the limit: hashes ``_host`` and ``line``, and ``n`` documents.
 
     ``n`` counts documents, those with the same lines once.  A missing host is a host of its own.
     """
-    return _common_lines(_hashed_lines(documents, host_col, text_col), least, share)
+    return _common_lines(_hashed_lines(documents, host_col, text_col), least)
 
 
 def _judged(documents: DataFrame, host_col: str, text_col: str) -> DataFrame:
     """``documents`` with their keys, counts, boilerplate lines, the share of words in those, and ``kept``."""
     hashed = _hashed_lines(documents, host_col, text_col)
     part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
-    common = _common_lines(hashed, LEAST_DOCUMENTS, LARGEST_SHARE).select("_host", "line", part)
+    common = _common_lines(hashed, LEAST_DOCUMENTS).select("_host", "line", part)
     total = F.aggregate("sizes", F.lit(0), lambda a, x: a + x).alias("total")
     lines = hashed.select("_host", "_document", "sizes", total, F.posexplode("hashes").alias("at", "line"))
     lines = lines.select("_host", "_document", "total", "at", "line", F.get("sizes", F.col("at")).alias("words"))

@@ -77,6 +77,13 @@ def test_pages_of_menu_lines_are_rejected(spark):
     assert not any(r["kept"] for r in line_rules.judge_documents(table).collect())
 
 
+def test_a_notice_is_found_on_a_host_of_any_size(spark):
+    notice = "All rights reserved by the owners of this page"
+    pages = [(" ".join(words(12, i)) + ("\n" + notice if i < 30 else ""), "a") for i in range(700)]
+    found = line_rules.boilerplate_lines(spark.createDataFrame(pages + pages[-1:] * 300, "text string, source string"))
+    assert [r["n"] for r in found.collect()] == [30]
+
+
 def test_near_copies_share_a_class(spark):
     rows, group = [], {}
     for g in range(30):
