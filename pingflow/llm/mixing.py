@@ -9,13 +9,16 @@ none is ever a whole block ahead of or behind its weight.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 1 << 20
-# The schedule repeats after so many slots; weights are rounded to that fraction.
-CYCLE = 1000
+# Weights are rounded to whole slots of so many, far more than there are blocks.
+CYCLE = 1 << 40
+# The schedule is handed to Spark in rows of so many blocks.
+ROW_BLOCKS = 1000
 # Documents of a source are numbered in so many independent groups.
 GROUPS = 4096
 # Default weights are the sources' sizes to this power, which favours small sources.
@@ -32,22 +35,31 @@ def whole_slots(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]
     return slots
 
 
-def schedule(slots: dict[str, int]) -> list[str]:
-    """One cycle: the source of each slot, earliest deadline first among released blocks."""
-    cycle = sum(slots.values())
-    later = [(0, s, 0) for s in sorted(slots)]  # release, source, block
-    heapq.heapify(later)
+def timetable(slots: dict[str, int], blocks: dict[str, int]) -> Iterator[tuple[str, int, int]]:
+    """Source, number and slot of every block, earliest deadline first among released blocks.
+
+    ``slots`` are the sources' weights in whole numbers, so that no rounding adds up.
+    Slots that only sources without further blocks could fill stay empty.
+    """
+    cycle, now = sum(slots.values()), 0
+    later = [(0, s, 0) for s in sorted(slots) if blocks.get(s)]  # release, source, block
     ready: list[tuple[int, str, int]] = []  # deadline, source, block
-    out = []
-    for now in range(cycle):
+    while later or ready:
+        if not ready:
+            now = max(now, later[0][0])
         while later and later[0][0] <= now:
             _, s, i = heapq.heappop(later)
             heapq.heappush(ready, (-(-(i + 1) * cycle // slots[s]), s, i))
         _, s, i = heapq.heappop(ready)
-        out.append(s)
-        if i + 1 < slots[s]:
+        yield s, i, now
+        now += 1
+        if i + 1 < blocks[s]:
             heapq.heappush(later, ((i + 1) * cycle // slots[s], s, i + 1))
-    return out
+
+
+def schedule(slots: dict[str, int]) -> list[str]:
+    """The source of each slot when every source has as many blocks as slots."""
+    return [s for s, _, _ in timetable(slots, slots)]
 
 
 def _source_key(source_col: str) -> Column:
@@ -73,8 +85,8 @@ def mix_sources(
     source are in random but repeatable order.  A block holds the documents that
     begin in its ``block_chars`` characters; a null text has none.
 
-    The schedule is built for the sources, of which there must be few enough to
-    list; its size does not depend on the number of documents.
+    The schedule holds one number per block and is built in one place, so sources
+    must be few enough to list, and blocks large enough for the length of the text.
     """
     order = F.xxhash64(F.col(id_col), F.col(text_col))
     held = documents.withColumns(
@@ -88,30 +100,27 @@ def mix_sources(
     sizes = held.groupBy("_source", "_group").agg(F.sum("_size").alias("_sum"))
     before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("_source", "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_begin"))
+    totals = {r["_source"]: r["n"] for r in sizes.groupBy("_source").agg(F.sum("_sum").alias("n")).collect()}
     if weights is None:
-        totals = sizes.groupBy("_source").agg(F.sum("_sum").alias("n")).collect()
-        shares = {r["_source"]: max(r["n"], 1) ** TEMPER for r in totals}
+        shares = {s: max(n, 1) ** TEMPER for s, n in totals.items()}
     else:
         shares = {"" if s is None else f"={s}": w for s, w in weights.items() if w > 0}
     slots = whole_slots(shares, cycle) if shares else {}
-    turns: dict[str, int] = {}
-    rows = []
-    for slot, s in enumerate(schedule(slots)):
-        rows.append((s, turns.get(s, 0), slot))
-        turns[s] = turns.get(s, 0) + 1
-    spark, length = documents.sparkSession, len(rows)
-    table = spark.createDataFrame(rows, "_source string, _turn long, _slot long")
-    per_cycle = spark.createDataFrame(list(slots.items()), "_source string, _per_cycle long")
+    # Texts of no length at the very end begin one block further.
+    turns: dict[str, list[int]] = {s: [] for s in slots}
+    for s, _, slot in timetable(slots, {s: n // block_chars + 1 for s, n in totals.items()}):
+        turns[s].append(slot)
+    rows = [(s, i, t[i : i + ROW_BLOCKS]) for s, t in turns.items() for i in range(0, len(t), ROW_BLOCKS)]
+    table = documents.sparkSession.createDataFrame(rows, "_source string, _first long, _slots array<long>")
+    table = table.select("_source", "_first", F.posexplode("_slots").alias("_at", "_slot"))
+    table = table.select("_source", (F.col("_first") + F.col("_at")).alias("_block"), "_slot")
 
     inside = Window.partitionBy("_source", "_group").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, -1)
     at = F.col("_begin") + F.coalesce(F.sum("_size").over(inside), F.lit(0))
     placed = held.join(begins, ["_source", "_group"]).withColumn("place", at)
-    placed = placed.withColumn("_block", F.floor(F.col("place") / block_chars)).join(F.broadcast(per_cycle), "_source", "left")
-    placed = placed.withColumn("_turn", F.pmod("_block", "_per_cycle"))
-    placed = placed.join(F.broadcast(table), ["_source", "_turn"], "left")
-    slot = F.floor(F.col("_block") / F.col("_per_cycle")) * length + F.col("_slot")
+    placed = placed.withColumn("_block", F.floor(F.col("place") / block_chars)).join(table, ["_source", "_block"], "left")
     names = [c for c in documents.columns if c not in ("slot", "place")]
-    return placed.select(*names, slot.cast("long").alias("slot"), (F.col("place") - F.col("_block") * block_chars).alias("place"))
+    return placed.select(*names, F.col("_slot").alias("slot"), (F.col("place") - F.col("_block") * block_chars).alias("place"))
 
 
 def mixed_documents(documents: DataFrame, weights: dict[str | None, float] | None = None, **columns: str) -> DataFrame:

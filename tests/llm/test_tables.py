@@ -19,6 +19,14 @@ def test_no_source_is_a_block_off_its_weight(weights):
             assert abs(held - now * n / 100) < 1
 
 
+def test_rounding_does_not_add_up_over_a_long_mixture(spark):
+    weights = {"a": 43.17, "b": 500.5, "c": 456.33}
+    table = spark.range(20_000).selectExpr("id as doc_id", "'x' as text", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) as source")
+    mixed = mixing.mix_sources(table, weights, block_chars=1).where("slot < 12000 and source = 'a'")
+    for now, slot in enumerate(sorted(r["slot"] for r in mixed.collect())):
+        assert abs(now - slot * 0.04317) < 1 and abs(now + 1 - (slot + 1) * 0.04317) < 1
+
+
 def test_mixture_keeps_every_document_once_and_its_share(spark):
     rows = [(i, "abcdefghij", "big" if i % 10 else None, i) for i in range(2000)]
     table = spark.createDataFrame([*rows, (2000, None, "late", 0)], "doc_id long, text string, source string, slot long")
