@@ -29,13 +29,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put the documents in an order that gives every source its share throughout."""
-    return mixing.mixed_documents(docs)
+    """Put the documents in an order that gives every source its share throughout.
+
+    Files may be read again in another order, so ``slot`` and ``place`` stay with each document.
+    """
+    return mixing.in_order(mixing.mix_sources(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every document, as counts and checksums."""
-    return jobs.encode_and_decode(docs)
+    """Token ids of every document, as counts and checksums, with its ``slot`` and ``place`` in the mixture."""
+    return jobs.encode_and_decode(docs, "slot", "place")
 
 
 STAGES = [

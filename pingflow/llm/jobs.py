@@ -81,15 +81,16 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     return encode_and_decode(_table(spark, tables, "documents").select("doc_id", "text"))
 
 
-def encode_and_decode(documents: DataFrame) -> DataFrame:
-    """Encode ``text``, decode the ids, and return ``doc_id`` with the digests of both."""
+def encode_and_decode(documents: DataFrame, *others: str) -> DataFrame:
+    """Encode ``text``, decode the ids, and return ``doc_id`` with the digests of both and the ``others`` columns."""
     ranks = byte_pairs.read_ranks(documents.sparkSession, _vocabulary("byte_bpe_50k.tiktoken"))
-    encoded = byte_pairs.encode_texts(documents.select("doc_id", "text"), ranks)
+    encoded = byte_pairs.encode_texts(documents.select("doc_id", "text", *others), ranks)
     return byte_pairs.decode_ids(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *others,
     )
 
 

@@ -123,8 +123,11 @@ def mix_sources(
     return placed.select(*names, F.col("_slot").alias("slot"), (F.col("place") - F.col("_block") * block_chars).alias("place"))
 
 
+def in_order(mixed: DataFrame) -> DataFrame:
+    """The result of ``mix_sources`` in the order of ``slot`` and ``place``, partition after partition."""
+    return mixed.repartitionByRange(F.col("slot").asc_nulls_last(), "place").sortWithinPartitions(F.col("slot").asc_nulls_last(), "place")
+
+
 def mixed_documents(documents: DataFrame, weights: dict[str | None, float] | None = None, **columns: str) -> DataFrame:
     """The documents in the order of the mixture, partition after partition; columns as given."""
-    mixed = mix_sources(documents, weights, **columns)
-    ordered = mixed.repartitionByRange(F.col("slot").asc_nulls_last(), "place").sortWithinPartitions(F.col("slot").asc_nulls_last(), "place")
-    return ordered.select(*documents.columns)
+    return in_order(mix_sources(documents, weights, **columns)).select(*documents.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from pingflow.llm import mixing, perspectives, url_filter
 
 
@@ -40,6 +41,14 @@ def test_mixture_keeps_every_document_once_and_its_share(spark):
     assert mixing.mix_sources(table.where("false")).count() == 0
 
 
+def test_the_mixture_lasts_to_the_end_of_the_pipeline(spark):
+    rows = [(i, "some text", "ab"[i % 2]) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    got = {r["doc_id"]: (r["slot"], r["place"]) for r in corpus_pipeline.encode(spark, mixed, "").collect()}
+    assert got == {r["doc_id"]: (r["slot"], r["place"]) for r in mixing.mix_sources(docs).collect()}
+
+
 def test_url_rules_and_models(spark):
     good = [(i, f"https://Shop.example.com/fr/{i}?q#x") for i in range(100)]
     bad = [(100 + i, f"http://ads.example.com/de/{i}") for i in range(100)]
