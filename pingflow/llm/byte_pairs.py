@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +41,7 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.find = regex.compile(SPLIT).findall
-        self.known: dict[str, bytes] = {}
-        self.cache = PieceCache(self._pieces, limit=400_000)
+        self.cache = PieceCache(PieceCache(self._encode, regex.compile(SPLIT).findall).texts)
         self.bytes = np.array([ranks.get(bytes([i]), -1) for i in range(256)])
         pairs = [(token[0] << 8 | token[1], rank) for token, rank in ranks.items() if len(token) == 2]
         self.pairs = np.full(1 << 16, -1)
@@ -132,28 +130,20 @@ class BytePairs:
         packed = found[live].tobytes()
         return [packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def _learn(self, runs: list[str]) -> None:
-        """Put the ids of new runs into ``known``, so many bytes at a time."""
+    def _encode(self, runs: list[str]) -> list[bytes]:
+        """The ids of each run; those that aren't a token themselves are merged, so many bytes at a time."""
+        codes = [run.encode() for run in runs]
+        out = [b"" if (rank := self.ranks.get(code)) is None else rank.to_bytes(4, "little") for code in codes]
         held, size = [], 0
-        for k, run in enumerate(runs):
-            rank = self.ranks.get(code := run.encode())
-            if rank is None:
-                held.append((run, code))
+        for k, code in enumerate(codes):
+            if not out[k]:
+                held.append(k)
                 size += len(code)
-            else:
-                self.known[run] = rank.to_bytes(4, "little")
-            if held and (size >= MERGE_BYTES or k + 1 == len(runs)):
-                names, codes = zip(*held, strict=True)
-                self.known.update(zip(names, self.merge(codes), strict=True))
+            if held and (size >= MERGE_BYTES or k + 1 == len(codes)):
+                for i, ids in zip(held, self.merge([codes[i] for i in held]), strict=True):
+                    out[i] = ids
                 held, size = [], 0
-
-    def _pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        cut = [self.find(piece) for piece in pieces]
-        seen = set(chain.from_iterable(cut))
-        if len(self.known) + len(seen) > self.cache.limit:
-            self.known.clear()
-        self._learn([run for run in seen if run not in self.known])
-        return (b"".join(map(self.known.__getitem__, runs)) for runs in cut)
+        return out
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null counts as empty."""
@@ -162,14 +152,16 @@ class BytePairs:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
 
-_encoders: dict[str, BytePairs] = {}
+class _Ranks(dict):
+    """Ranks that one encoder of a worker serves for all its tasks."""
+
+    def __hash__(self) -> int:
+        return hash(frozenset(self.items()))
 
 
-def _encoder(name: str, ranks: dict[bytes, int]) -> BytePairs:
-    """One encoder for each vocabulary and worker, so that what it has seen serves later tasks."""
-    if name not in _encoders:
-        _encoders[name] = BytePairs(ranks)
-    return _encoders[name]
+@lru_cache(maxsize=1)
+def _encoder(ranks: _Ranks) -> BytePairs:
+    return BytePairs(ranks)
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -183,10 +175,10 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text_col: str =
     Whole texts are encoded, without special tokens; a null text has no ids.
     """
     rest = [c for c in documents.columns if c != text_col and c != ids_col]
-    name = str(hash(frozenset(ranks.items())))
+    shared = _Ranks(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name, ranks)
+        encoder = _encoder(shared)
         for batch in batches:
             texts = batch.column(len(rest))
             for a, b in slices(texts):

@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.llm import byte_pairs, line_rules, mixing, near_duplicates, perspectives, quality_model, severity, token_files, url_filter
+from pingflow.llm import (
+    alignment,
+    byte_pairs,
+    languages,
+    lexical_search,
+    line_rules,
+    mixing,
+    near_duplicates,
+    perspectives,
+    quality_model,
+    severity,
+    token_files,
+    url_filter,
+)
 from pingflow.session import cut_lineage, scratch_path
 
 
@@ -113,3 +126,25 @@ def toxic_severity(spark: SparkSession, tables: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation as training text from each participant's point of view."""
     return perspectives.rotate_perspectives(_table(spark, tables, "conversations"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a word-piece model line up in every document."""
+    bytewise = spark.read.text(_vocabulary("byte_bpe_50k.json"), wholetext=True).first()[0]
+    pieces = spark.read.format("binaryFile").load(_vocabulary("piece_bpe_32k.model")).select("content").first()[0]
+    return alignment.link_statistics(_table(spark, tables, "documents"), bytewise, bytes(pieces))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty best documents of the corpus for every benchmark item."""
+    return lexical_search.search_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Main language of every document, learnt from the documents outside every fourth, by a checksum of the id."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    left_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.fit_languages(documents.where(~left_out))
+    return languages.tag_languages(documents, model).select(
+        "doc_id", left_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score")
+    )

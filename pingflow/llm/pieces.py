@@ -7,10 +7,20 @@ in any text.  Corpora repeat most pieces; a worker keeps the ids of those it saw
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+
+# So many new pieces are encoded together.
+ROW_PIECES = 4000
+# What a cache holds before it starts to forget, and what an entry takes besides its bytes.
+CACHE_BYTES = 24 << 20
+ENTRY_BYTES = 200
+
 _BLANK_THEN_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
@@ -25,19 +35,77 @@ def split_pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-class PieceCache(dict):
-    """Ids of pieces as bytes; forgets all when it would hold more than ``limit``."""
+class PieceCache:
+    """Ids of pieces as bytes.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000) -> None:
-        self.encode, self.limit = encode, limit
+    Pieces are kept in two generations: when the recent ones fill ``limit`` bytes,
+    those before them are forgotten, so frequent pieces stay.
+    """
 
-    def texts(self, texts: list[str]) -> list[bytes]:
+    def __init__(
+        self, encode: Callable[[list[str]], Iterable[bytes]], split: Callable[[str], list[str]] = split_pieces, limit: int = CACHE_BYTES
+    ) -> None:
+        self.encode, self.split, self.limit = encode, split, limit
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.size = 0
+
+    def texts(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text."""
-        cut = [split_pieces(t) for t in texts]
-        seen = set(chain.from_iterable(cut))
-        new = [p for p in seen if p not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(seen)
-        self.update(zip(new, self.encode(new), strict=True))
-        return [b"".join(map(self.__getitem__, c)) for c in cut]
+        cut = [self.split(t) for t in texts]
+        missing = set(chain.from_iterable(cut)).difference(self.recent)
+        found = {p: self.earlier[p] for p in missing if p in self.earlier}
+        new = [p for p in missing if p not in found]
+        found.update(zip(new, self.encode(new), strict=True))
+        self.recent.update(found)
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
+        out = [b"".join(map(self.recent.__getitem__, c)) for c in cut]
+        if self.size > self.limit:
+            self.earlier, self.recent, self.size = self.recent, {}, 0
+        return out
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the letters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+@lru_cache(maxsize=1)
+def tokenizer_cache(content: str) -> PieceCache:
+    """Encoder of the byte-level vocabulary in ``content`` (JSON), two bytes for an id.
+
+    A worker keeps one encoder for its tasks.  New pieces are encoded in long rows;
+    as pieces tokenise alone, the length of the tokens tells where each one ends.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task a core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    entries = tokenizer.get_vocab()
+    size = np.zeros(max(entries.values()) + 1, np.int64)
+    size[list(entries.values())] = [len(entry) for entry in entries]
+
+    def row_ids(row: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(row), ROW_PIECES):
+            part = row[k : k + ROW_PIECES]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, np.uint16)
+            ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
+            data, cuts = ids.tobytes(), [0, *(2 * ends).tolist()]
+            yield from (data[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        # A piece that begins otherwise is the first of its text and stands alone.
+        inner = [p[:1] == " " and not p[1:2].isspace() and len(p) > 1 for p in pieces]
+        row = [p for p, i in zip(pieces, inner, strict=True) if i]
+        alone = [p for p, i in zip(pieces, inner, strict=True) if not i]
+        held = [np.array(e.ids, np.uint16).tobytes() for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+        found = {True: iter(row_ids(row)), False: iter(held)}
+        return (next(found[i]) for i in inner)
+
+    return PieceCache(encode)

@@ -18,8 +18,6 @@ code word is longer than 16 bits, so one table of 65,536 entries decodes it.
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.llm.pieces import PieceCache
+from pingflow.llm.pieces import tokenizer_cache
 from pingflow.llm.words import slices
 from pingflow.session import cut_lineage
 
@@ -118,27 +116,6 @@ def unpack(payload: bytes, points: np.ndarray, n: int, table: tuple[np.ndarray,
     return out.T.reshape(-1)[:n]
 
 
-_caches: dict[int, PieceCache] = {}
-
-
-def _tokenizer(content: str) -> PieceCache:
-    """One tokenizer for each vocabulary and worker."""
-    key = hash(content)
-    if key not in _caches:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task a core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode(pieces: list[str]) -> Iterator[bytes]:
-            for one in tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-                yield array("H", one.ids).tobytes()
-
-        _caches[key] = PieceCache(encode, limit=1_200_000)
-    return _caches[key]
-
-
 def _concat(parts: list[bytes]) -> pa.Array:
     return pa.array(parts, pa.binary())
 
@@ -163,7 +140,7 @@ def write_token_files(
     end = np.array([end_id], np.uint16).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _tokenizer(content)
+        cache = tokenizer_cache(content)
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 ids = cache.texts(batch.column(1)[a:b].fill_null("").to_pylist())

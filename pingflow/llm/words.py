@@ -30,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values(lower: bool, separators: set[int]) -> np.ndarray:
+def byte_values(lower: bool, separators: set[int]) -> np.ndarray:
     codes = np.arange(256)
     if lower:
         codes = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
@@ -41,9 +41,9 @@ def _byte_values(lower: bool, separators: set[int]) -> np.ndarray:
 
 _SPACE = {9, 10, 11, 12, 13, 32}
 # Words are runs of bytes other than white space, as written.
-WORDS = _byte_values(False, _SPACE)
+WORDS = byte_values(False, _SPACE)
 # Terms also end at ASCII punctuation and ignore the case of ASCII letters.
-TERMS = _byte_values(True, {c for c in range(128) if not chr(c).isalnum()})
+TERMS = byte_values(True, {c for c in range(128) if not chr(c).isalnum()})
 
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
