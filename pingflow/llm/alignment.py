@@ -18,7 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingflow.llm.pieces import PieceCache, byte_letters, tokenizer_cache
+from pingflow.llm.pieces import TOKENIZER_BYTES, PieceCache, byte_letters, tokenizer_cache
 from pingflow.llm.words import slices
 from pingflow.session import cut_lineage
 
@@ -58,12 +58,15 @@ class Aligned:
     b: Side
     overlaps: np.ndarray
 
-    @property
+    @cached_property
     def links(self) -> np.ndarray:
         """The overlapping pairs that end together, in order."""
         ia, ib = self.overlaps
-        together = self.overlaps[:, self.a.ends[ia] == self.b.ends[ib]]
-        return together[:, np.argsort(together[0])]
+        last = np.full(len(self.a.ids), -1)
+        together = self.a.ends[ia] == self.b.ends[ib]
+        last[ia[together]] = ib[together]
+        found = np.flatnonzero(last >= 0)
+        return np.stack([found, last[found]])
 
 
 def _covering(tokens: Side, others: Side) -> np.ndarray:
@@ -106,7 +109,7 @@ class Aligner:
             found = model.encode([p.removeprefix(" ") for p in pieces], num_threads=1)
             return (blank if p == " " else array("H", ids).tobytes() for p, ids in zip(pieces, found, strict=True))
 
-        self.a, self.b = tokenizer_cache(a), PieceCache(encode, _blank_pieces)
+        self.a, self.b = tokenizer_cache(a), PieceCache(encode, _blank_pieces, TOKENIZER_BYTES)
         self.names = self._names()
 
     def _names(self) -> pa.Array:
@@ -144,8 +147,9 @@ class Aligner:
         n_a, n_b = len(a.ids), len(b.ids)
         order = np.empty(n_a + n_b, np.int64)
         group = np.searchsorted(la, np.arange(n_a))
-        order[np.arange(n_a) + np.append(0, lb + 1)[group]] = 2 * a.ids + np.isin(np.arange(n_a), la)
-        mark = np.zeros(n_b, np.int64)
+        closes, mark = np.zeros(n_a, np.int64), np.zeros(n_b, np.int64)
+        closes[la] = 1
+        order[np.arange(n_a) + np.append(0, lb + 1)[group]] = 2 * a.ids + closes
         mark[lb] = 1
         mark[np.cumsum(b.counts)[b.counts > 0] - 1] = 2
         order[np.arange(n_b) + la[np.searchsorted(lb, np.arange(n_b))] + 1] = 2 * len(self.a_bytes) + 3 * b.ids + mark

@@ -20,6 +20,8 @@ ROW_PIECES = 4000
 # What a cache holds before it starts to forget, and what an entry takes besides its bytes.
 CACHE_BYTES = 24 << 20
 ENTRY_BYTES = 200
+# The caches of whole tokenizers, for which a new piece is dear.
+TOKENIZER_BYTES = 48 << 20
 
 _BLANK_THEN_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -108,4 +110,4 @@ def tokenizer_cache(content: str) -> PieceCache:
         found = {True: iter(row_ids(row)), False: iter(held)}
         return (next(found[i]) for i in inner)
 
-    return PieceCache(encode)
+    return PieceCache(encode, limit=TOKENIZER_BYTES)
