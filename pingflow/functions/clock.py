@@ -43,6 +43,6 @@ def clock_epoch(date: Column | str, hour: int, tz: str = "UTC") -> Column:
 
 def hour_of_day(ts: Column | str, date: Column | str = "date") -> Column:
     """Whole hours from ``date`` 00:00 UTC to ``ts``, 0 to 23; null outside that day."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    hour = F.floor((t - day_start_epoch(date)) / F.lit(3600)).cast("int")
-    return F.when(hour.between(0, 23), hour)
+    t, start = F.col(ts) if isinstance(ts, str) else ts, day_start_epoch(date)
+    # The range first: a broken clock may be too far off for any arithmetic.
+    return F.when((t >= start) & (t < start + SECONDS_PER_DAY), F.floor((t - start) / 3600).cast("int"))

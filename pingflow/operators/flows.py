@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pingflow.functions.clock import hour_of_day
 from pingflow.operators.prepare import located_zones
 from pingflow.operators.sequence import DEFAULT_CHUNK_SECONDS, next_groups
+from pingflow.session import cut_lineage
 
 
 def transitions(
@@ -161,3 +162,38 @@ def od_balance(od: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
         "sum_out_strength",
         F.coalesce(balanced, F.lit(False)).alias("balanced"),
     )
+
+
+def effective_distance(od: DataFrame, source: str | None = None, max_steps: int = 200) -> DataFrame:
+    """How far each zone lies from ``source`` in terms of movement: ``source, zone, distance``.
+
+    A step from one zone to another is ``1 - ln(p)`` long, ``p`` being the share of
+    the first zone's outgoing flow that goes to the second, over all days of ``od``.
+    The distance is that of the shortest path.  Every round takes all paths one step
+    further from the zones that came nearer in the round before, so its work is that
+    of their flows.  Zones out of reach have no row.  By default ``source`` is the
+    zone with the largest outgoing flow, ties to the smaller key; without flows the
+    result is empty.  A search that isn't over after ``max_steps`` is an error.
+    """
+    spark = od.sparkSession
+    pairs = od.where(F.col("origen") != F.col("destino")).groupBy("origen", "destino").agg(F.sum("peso").alias("peso"))
+    pairs = cut_lineage(pairs)
+    totals = pairs.groupBy("origen").agg(F.sum("peso").alias("total"))
+    length = 1 - F.ln(F.col("peso") / F.col("total"))
+    steps = cut_lineage(pairs.join(totals, "origen").select(F.col("origen").alias("zone"), "destino", length.alias("length")))
+    if source is None:
+        busiest = totals.orderBy(F.desc("total"), "origen").first()
+        if busiest is None:
+            return spark.createDataFrame([], "source string, zone string, distance double")
+        source = busiest["origen"]
+    elif pairs.where((F.col("origen") == source) | (F.col("destino") == source)).isEmpty():
+        return spark.createDataFrame([], "source string, zone string, distance double")
+    reached = spark.createDataFrame([(source, 0.0, True)], "zone string, distance double, nearer boolean")
+    for _ in range(max_steps):
+        further = reached.where("nearer").join(steps, "zone").select(F.col("destino").alias("zone"), (F.col("distance") + F.col("length")).alias("distance"))
+        both = reached.select("zone", "distance", F.col("distance").alias("known")).unionByName(further, allowMissingColumns=True)
+        found = both.groupBy("zone").agg(F.min("distance").alias("distance"), F.min("known").alias("known"))
+        reached = cut_lineage(found.select("zone", "distance", (F.col("known").isNull() | (F.col("distance") < F.col("known"))).alias("nearer")))
+        if reached.where("nearer").isEmpty():
+            return reached.select(F.lit(source).alias("source"), "zone", "distance")
+    raise RuntimeError(f"distances still shrink after {max_steps} steps")

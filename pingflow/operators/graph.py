@@ -71,6 +71,40 @@ def connected_components(
     raise RuntimeError(f"components still change after {max_iter} rounds")
 
 
+def core_numbers(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    keys: Sequence[str] = ("date",),
+    max_iter: int = 1000,
+) -> DataFrame:
+    """Core number of every node: ``keys..., node, core``.
+
+    It is the largest k for which the node belongs to a group whose members each
+    have at least k neighbours in it.  Every node begins with its number of
+    neighbours, and in each round takes the largest k that at least k neighbours
+    still reach; where nothing falls any more, these are the core numbers.  A node
+    linked only to itself has core 0.  Numbers that still fall after ``max_iter``
+    rounds are an error.
+    """
+    keys = list(keys)
+    pair = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b"))
+    links = pair.unionByName(pair.select(*keys, F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
+    links = cut_lineage(links)
+    degree = links.groupBy(*keys, F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("core"))
+    cores = cut_lineage(_nodes(edges, keys, src, dst).join(degree, [*keys, "node"], "left").fillna(0, ["core"]))
+    place = F.row_number().over(Window.partitionBy(*keys, "a").orderBy(F.desc("core")))
+    for _ in range(max_iter):
+        near = links.join(cores.withColumnRenamed("node", "b"), [*keys, "b"]).select(*keys, "a", "core", place.alias("place"))
+        lower = near.groupBy(*keys, F.col("a").alias("node")).agg(F.count_if(F.col("core") >= F.col("place")).alias("k"))
+        step = cores.join(lower, [*keys, "node"], "left")
+        step = cut_lineage(step.select(*keys, "node", F.col("core").alias("old"), F.coalesce("k", "core").alias("core")))
+        cores = step.drop("old")
+        if step.where("core < old").isEmpty():
+            return cores
+    raise RuntimeError(f"core numbers still fall after {max_iter} rounds")
+
+
 def pagerank_by_graph(
     edges: DataFrame,
     src: str = "src",

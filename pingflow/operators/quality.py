@@ -13,7 +13,8 @@ from pingflow.sources.pings import PING_COLUMNS
 MIN_PLAUSIBLE_EPOCH = 1_000_000_000
 
 
-def _broken_clock():
+def broken_clock():
+    """Whether a ping is stamped long ago or after its partition day."""
     t = F.col("utc_timestamp")
     return (t < MIN_PLAUSIBLE_EPOCH) | (t >= day_start_epoch("date") + F.lit(SECONDS_PER_DAY))
 
@@ -46,10 +47,23 @@ def quality_report(pings: DataFrame) -> DataFrame:
         weighted(unpadded).alias("unpadded_mun"),
         weighted(mismatch).alias("block_mismatch"),
         weighted(late).alias("late"),
-        weighted(_broken_clock()).alias("broken_clock"),
+        weighted(broken_clock()).alias("broken_clock"),
     )
 
 
+def one_row_per_ping(pings: DataFrame) -> DataFrame:
+    """Pings with a sound clock, each once, on the UTC day of its timestamp, with its number of rows (``n``).
+
+    Municipality codes are padded to three digits before rows are compared; rows
+    filed under different days are one ping if all else is equal.
+    """
+    mun = F.when(F.length("cve_mun") < 3, F.lpad("cve_mun", 3, "0")).otherwise(F.col("cve_mun"))
+    sound = pings.where(~broken_clock()).withColumn("cve_mun", mun)
+    once = sound.groupBy(*PING_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("n"))
+    day = F.date_from_unix_date(F.floor(F.col("utc_timestamp") / SECONDS_PER_DAY).cast("int"))
+    return once.select(day.alias("date"), *PING_COLUMNS[1:], "n")
+
+
 def quarantine_reason():
     """The first defect of a row, or null for a clean row.
 
@@ -57,7 +71,7 @@ def quarantine_reason():
     """
     ent, mun, geo = F.col("cve_ent"), F.col("cve_mun"), F.col("cvegeo")
     return (
-        F.when(_broken_clock(), F.lit("clock"))
+        F.when(broken_clock(), F.lit("clock"))
         .when(ent.isNotNull() & ~ent.rlike(r"^[0-9]{2}\z"), F.lit("ent_format"))
         .when(mun.isNotNull() & ~mun.rlike(r"^[0-9]{3}\z"), F.lit("mun_format"))
         .when(geo.isNotNull() & ~geo.rlike(r"^[0-9]{12}[0-9A]\z"), F.lit("block_format"))

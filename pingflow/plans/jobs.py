@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pingflow.operators import (
     approx,
+    chains,
     contacts,
     counts,
     flows,
@@ -24,6 +25,8 @@ from pingflow.operators import (
     homes,
     prepare,
     quality,
+    regions,
+    stays,
     visits,
 )
 from pingflow.plans import daily
@@ -32,6 +35,8 @@ from pingflow.sources import files
 from pingflow.sources.pings import read_lookup, read_pings, table_path
 
 MEXICO_CITY = "America/Mexico_City"
+# Devices that opted out share this id.
+SHARED_ID = "00000000-0000-0000-0000-000000000000"
 
 
 def _pings(spark: SparkSession, tables: str, **kw) -> DataFrame:
@@ -355,6 +360,29 @@ def od_weak_components(spark: SparkSession, tables: str) -> DataFrame:
     return comp.select("date", F.col("node").alias("zone"), "component")
 
 
+def mobility_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Municipalities grouped by the movement between them, beginning with the states."""
+    return regions.mobility_regions(flows.od_matrix(_pings(spark, tables), "full"), F.substring("zone", 1, 2))
+
+
+def od_effective_distance(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+    """How far each municipality lies from the busiest one in terms of movement."""
+    return flows.effective_distance(flows.od_matrix(_pings(spark, tables), "full"), source)
+
+
+def device_stays(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stay of a device in a municipality with the move that ended it."""
+    return stays.device_stays(prepare.located_zones(_pings(spark, tables).where(~quality.broken_clock()), "full"))
+
+
+def municipal_daily_run(spark: SparkSession, tables: str) -> DataFrame:
+    """All municipal results written to files: a part of the days first, then the rest; returns the summary."""
+    out = scratch_path(spark, "municipal-run")
+    pings = _pings(spark, tables)
+    daily.municipal_daily_run(pings, out, end=dt.date(2020, 3, 26))
+    return daily.municipal_daily_run(pings, out)
+
+
 # ----------------------------------------------------------------- visits
 
 
@@ -464,6 +492,18 @@ def contact_components(spark: SparkSession, tables: str, min_devices: int = 50)
     return comp.select("date", F.col("node").alias("home"), "component")
 
 
+def contact_cores(spark: SparkSession, tables: str, min_devices: int = 50) -> DataFrame:
+    """How deep each home block sits in the core of the day's contact network."""
+    cores = graph.core_numbers(contact_network_all_zones(spark, tables, min_devices).select("date", "home1", "home2").distinct(), "home1", "home2")
+    return cores.select("date", F.col("node").alias("home"), "core")
+
+
+def exposure_chains(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+    """How far an exposure among the residents of the largest home block could travel."""
+    sound = ~quality.broken_clock() & (F.col("caid") != SHARED_ID)
+    return chains.exposure_chains(_pings(spark, tables).where(sound), source)
+
+
 def single_day_run(spark: SparkSession, tables: str, day: str = "2020-03-30", min_devices: int = 50) -> DataFrame:
     """One day of homes, contacts and visits written to files; returns the contacts."""
     return daily.single_day_run(spark, table_path(tables, "pings"), scratch_path(spark, "day"), day, min_devices)
@@ -482,6 +522,11 @@ def ping_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return quality.quarantined(_pings(spark, tables))
 
 
+def lake_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """The lake rebuilt with each ping once, on the day of its timestamp."""
+    return daily.lake_rebuild_run(_pings(spark, tables), scratch_path(spark, "lake"))
+
+
 # ------------------------------------------------------------ approximate
 
 

@@ -27,6 +27,8 @@ ODD = [
     "visit_share_by_cluster",
     "ping_quality_report",
     "ping_quarantine",
+    "lake_rebuild",
+    "device_stays",
 ]
 
 

@@ -9,7 +9,7 @@ import compare
 import pytest
 from pyspark.sql import functions as F
 
-from pingflow.operators import approx, counts, flows, graph, homes, prepare, quality, visits
+from pingflow.operators import approx, contacts, counts, flows, graph, homes, prepare, quality, visits
 from pingflow.plans import daily, jobs
 from pingflow.sources import files
 from pingflow.sources.pings import read_lookup, read_pings
@@ -48,8 +48,10 @@ def test_homes_of_a_day_take_several_files(spark, pings, out_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(glob.glob(f"{out_dir}/date=2020-03-30/*.csv")) > 1
-    want = homes.first_ping_home(pings, key="municipality")
+    want = homes.first_ping_home(pings, key="municipality").withColumnRenamed("home", "cve_mun")
     same(csv(spark, out_dir, want), want)
+    with open(glob.glob(f"{out_dir}/date=2020-03-30/*.csv")[0]) as file:
+        assert file.readline() == "caid,cve_mun\n"
 
 
 def test_method_comparison_from_daily_files(spark, pings, out_dir):
@@ -70,6 +72,40 @@ def test_flow_metrics_from_edge_files(spark, pings, out_dir):
     same(files.read_daily_csv(spark, f"{out_dir}/metrics/*.csv", schema), want)
 
 
+def test_a_stopped_municipal_run_goes_on_to_the_same_files(spark, pings, out_dir):
+    daily.municipal_daily_run(pings, f"{out_dir}/parts", end="2020-03-26")
+    kept = {p: os.path.getmtime(p) for p in glob.glob(f"{out_dir}/parts/*/date=*/*.csv")}
+    assert len(kept) == 16
+    same(daily.municipal_daily_run(pings, f"{out_dir}/parts"), daily.municipal_daily_run(pings, f"{out_dir}/once"))
+    assert kept.items() <= {p: os.path.getmtime(p) for p in glob.glob(f"{out_dir}/parts/*/date=*/*.csv")}.items()
+
+    def content(run: str) -> list:
+        held = []
+        for path in glob.glob(f"{out_dir}/{run}/*/date=*/*.csv"):
+            with open(path) as file:
+                held.append((path.split("/")[-3:-1], file.read()))
+        return sorted(held)
+
+    assert len(content("once")) == 56 and content("parts") == content("once")
+    assert daily.municipal_daily_run(pings.where("false"), f"{out_dir}/none").count() == 0
+
+
+def test_all_zone_contacts_are_written(spark, pings, out_dir):
+    got = daily.all_zone_contacts_run(pings, out_dir, min_devices=2)
+    day_homes = homes.first_ping_home(pings, key="block", with_time=True)
+    want = contacts.contact_network(pings, day_homes, 2, within_day=True)
+    assert got.count()
+    same(got, want)
+
+
+def test_rebuilding_the_lake_twice_changes_nothing(spark, pings, out_dir):
+    once = daily.lake_rebuild_run(pings, f"{out_dir}/once")
+    same(daily.lake_rebuild_run(once, f"{out_dir}/twice"), once)
+    aside = spark.read.parquet(f"{out_dir}/once/set_aside")
+    assert spark.read.parquet(f"{out_dir}/twice/set_aside").count() == 0 < aside.count() == aside.join(pings.distinct(), aside.columns, "left_semi").count()
+    assert os.path.isdir(f"{out_dir}/once/pings/year=2020/month=3/day=23")
+
+
 def test_summaries_are_one_file(spark, pings, out_dir):
     for run, want in ((daily.activation_summary_run, counts.activation_split), (daily.quality_report_run, quality.quality_report)):
         path = f"{out_dir}/{run.__name__}"
