@@ -1,10 +1,9 @@
 """Document fingerprints from the terms that are neither too common nor too rare.
 
-A text keeps the terms whose document frequency lies in a band.  Random subsets
-of the lexicon each hash the kept terms that belong to them, so a small edit
-changes few of the hashes.  A text with many terms uses smaller subsets: each
-hash then covers about one term, and the share of equal hashes follows the share
-of common terms.
+A text keeps the terms whose document frequency lies in a band.  Each random subset
+of the lexicon hashes all kept terms that belong to it, in order.  Subsets come in
+several sizes, the same for every text: a small edit changes few hashes of the
+large ones, and of a long or much edited text some small ones still agree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +17,11 @@ from pyspark.sql.types import DoubleType
 
 from pingflow.llm.words import cells, document_shares, mix, slices, text_terms
 
-SUBSETS = 48
+SUBSETS = 24
+# The subsets hold these shares of the lexicon.
+SHARES = (1 / 2, 1 / 8, 1 / 32, 1 / 128, 1 / 512)
+# A size tells how alike two texts are if so many of its subsets have terms of either.
+LEAST_SUBSETS = 8
 # Terms in fewer or more of the documents than these shares are left out.
 BAND = (0.001, 0.1)
 
@@ -30,27 +33,24 @@ def term_band(documents: DataFrame, text_col: str = "text", band: tuple[float, f
 
 
 def fingerprint_texts(texts: pa.Array, band: np.ndarray) -> np.ndarray:
-    """A row for each text: the size of its subsets as a power of two, then its hashes.
+    """A row of hashes for each text, ``SUBSETS`` for each of ``SHARES``; 0 stands for a subset without terms.
 
-    The first ``SUBSETS`` hashes are of subsets of that size, the rest of subsets
-    half as large; 0 stands for a subset without terms.  A text without terms in
-    the band uses all its terms.
+    A text without terms in the band uses all its terms.
     """
     of, term, _ = text_terms(texts)
     keep = band[cells(term)]
     keep |= (np.bincount(of[keep], minlength=len(texts)) == 0)[of]
     of, term = of[keep], term[keep]
-    out = np.zeros((len(texts), 1 + 2 * SUBSETS), np.uint16)
-    level = np.frexp(np.maximum(np.bincount(of, minlength=len(texts)), 1))[1]
-    out[:, 0] = level
-    for half in (0, 1):
-        most = (np.uint64(0xFFFFFFFFFFFFFFFF) >> (level + half).astype(np.uint64))[of]
-        for k in range(SUBSETS):
-            drawn = mix(term + np.uint64(k + 1) * np.uint64(0xD6E8FEB86659FD93))
-            chosen = drawn <= most
-            total = np.zeros(len(texts), np.uint64)
-            np.add.at(total, of[chosen], mix(drawn[chosen]))
-            out[:, 1 + half * SUBSETS + k] = np.where(total > 0, total % np.uint64(65535) + np.uint64(1), 0)
+    out = np.zeros((len(texts), len(SHARES) * SUBSETS), np.uint16)
+    first = np.flatnonzero(np.diff(of, prepend=-1))
+    seeds = np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for k, seed in enumerate(seeds if len(of) else []):
+        # One draw places a term in the subset of this number for all sizes.
+        drawn = mix(term + seed)
+        for i, share in enumerate(SHARES):
+            # Terms are distinct and a sum has no order, so it stands for the sorted list.
+            total = np.add.reduceat(np.where(drawn <= np.uint64(share * 2**64), mix(drawn), np.uint64(0)), first)
+            out[of[first], i * SUBSETS + k] = np.where(total > 0, total % np.uint64(65535) + np.uint64(1), 0)
     return out
 
 
@@ -61,7 +61,7 @@ def with_fingerprints(documents: DataFrame, columns: dict[str, str], band: np.nd
     counts as empty.
     """
     rest = [c for c in documents.columns if c not in columns and c not in columns.values()]
-    width = 2 * (1 + 2 * SUBSETS)
+    width = 2 * len(SHARES) * SUBSETS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,24 +81,17 @@ def with_fingerprints(documents: DataFrame, columns: dict[str, str], band: np.nd
 
 def _hashes(prints: Sequence[str]) -> np.ndarray:
     held = bytes.fromhex("".join(prints))
-    return np.frombuffer(held, ">u2").reshape(len(prints), 1 + 2 * SUBSETS).astype(np.int64)
+    return np.frombuffer(held, ">u2").reshape(len(prints), len(SHARES), SUBSETS)
 
 
 def likenesses(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
-    """Share of equal hashes (0 to 1) over the subset sizes that both fingerprints have.
+    """Share of equal hashes (0 to 1), at the size of subsets where it is largest.
 
-    Subsets without terms in either text don't count.  Equal fingerprints are
-    alike by 1; texts whose numbers of terms differ four times or more by 0.
+    Subsets without terms in either text don't count.  Equal fingerprints are alike by 1.
     """
     x, y = _hashes(a), _hashes(b)
-    same, seen = np.zeros(len(x)), np.zeros(len(x))
-    for i in (0, 1):
-        for j in (0, 1):
-            p, q = (h[:, 1 + k * SUBSETS : 1 + (k + 1) * SUBSETS] for h, k in ((x, i), (y, j)))
-            level = x[:, 0] + i == y[:, 0] + j
-            same += level * ((p == q) & (p > 0)).sum(axis=1)
-            seen += level * ((p > 0) | (q > 0)).sum(axis=1)
-    return np.where((x == y).all(axis=1), 1.0, same / np.maximum(seen, 1))
+    same, seen = ((x == y) & (x > 0)).sum(axis=2), ((x > 0) | (y > 0)).sum(axis=2)
+    return np.where((x == y).all(axis=(1, 2)), 1.0, (same / np.maximum(seen, LEAST_SUBSETS)).max(axis=1))
 
 
 @F.pandas_udf(DoubleType())

@@ -119,8 +119,8 @@ def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
 def toxic_severity(spark: SparkSession, tables: str) -> DataFrame:
     """Expected severity of toxic language in every document, learnt from the labelled ones."""
     documents = _table(spark, tables, "documents").select("doc_id", "text")
-    labels = _table(spark, tables, "labels").select("doc_id", "toxic")
-    return severity.score_severity(documents, severity.fit_severity(documents.join(labels, "doc_id")))
+    labels = severity.sample_labels(_table(spark, tables, "labels"))
+    return severity.score_severity(documents, severity.fit_severity(documents.join(F.broadcast(labels), "doc_id")))
 
 
 def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:

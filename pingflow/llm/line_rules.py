@@ -4,8 +4,13 @@ A host's pages share menus, notices and footers.  A line that stands in too many
 documents of its host is such boilerplate and is removed; a document that loses
 nearly all its words with those lines is rejected.
 
-Copies of one text also repeat its lines, but are no boilerplate.  So documents of
-a host with the same lines, apart from case, digits, white space and order, count once.
+Copies of one text also repeat its lines.  So documents of a host with the same
+lines, apart from case, digits, white space and order, count once, and every
+boilerplate line stays in one of the documents that hold it.  Near copies share
+most lines, so one of them stays whole: no text is lost from the corpus.
+
+Lines without a letter or with marks of program code are never boilerplate, and
+short lines are never removed, as they may belong to a list, a table or a poem.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ WINDOW = 5
 LEAST_DOCUMENTS = 20
 # A document is depleted if boilerplate holds more than this share of its words.
 DEPLETED = 0.8
+# Shorter boilerplate lines stay in the documents that are kept.
+LEAST_WORDS = 6
 # A boilerplate line meets the documents that hold it in this many tasks.
 SPREAD = 16
 
@@ -32,8 +39,13 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """Equal for lines that differ in case, digits or white space only."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}+", "0"), r"\s+", " ")))
+    """Equal for lines that differ in case, digits or white space only; null for those that are never boilerplate."""
+    plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}+", "0"), r"\s+", " "))
+    return F.when(line.rlike(r"\p{L}") & ~line.rlike(r"[{}\[\]();=<>\\]"), F.xxhash64(plain))
+
+
+def _line_words(line: Column) -> Column:
+    return F.size(F.split(F.trim(line), r"\s+"))
 
 
 def with_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -91,21 +103,21 @@ def _hashed_lines(documents: DataFrame, host_col: str, text_col: str) -> DataFra
         documents.select(
             *_keys(host_col, text_col),
             F.transform(lines, _line_hash).alias("hashes"),
-            F.transform(lines, lambda line: F.size(F.split(F.trim(line), r"\s+"))).alias("sizes"),
+            F.transform(lines, _line_words).alias("sizes"),
         )
     )
 
 
 def _common_lines(hashed: DataFrame, least: int) -> DataFrame:
-    """Lines of ``_hashed_lines`` above the limit: ``_host``, ``line`` and ``n`` documents."""
-    texts = hashed.select("_host", F.array_sort(F.array_distinct("hashes")).alias("lines"))
-    texts = texts.groupBy("_host", F.xxhash64("lines").alias("text")).agg(F.first("lines").alias("lines"))
-    lines = texts.select("_host", F.explode("lines").alias("line"))
-    return lines.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
+    """Lines of ``_hashed_lines`` above the limit: ``_host``, ``line``, ``n`` documents, and the ``owner`` that keeps it."""
+    texts = hashed.select("_host", "_document", F.array_sort(F.array_distinct(F.array_compact("hashes"))).alias("lines"))
+    texts = texts.groupBy("_host", F.xxhash64("lines").alias("text")).agg(F.first("lines").alias("lines"), F.min("_document").alias("one"))
+    lines = texts.select("_host", "one", F.explode("lines").alias("line"))
+    return lines.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n"), F.min("one").alias("owner")).where(F.col("n") > least)
 
 
 def boilerplate_lines(documents: DataFrame, host_col: str = "source", text_col: str = "text", least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Lines above the limit: hashes ``_host`` and ``line``, and ``n`` documents.
+    """Lines above the limit: hashes ``_host`` and ``line``, ``n`` documents, and the ``owner`` that keeps the line.
 
     ``n`` counts documents, those with the same lines once.  A missing host is a host of its own.
     """
@@ -116,13 +128,14 @@ def _judged(documents: DataFrame, host_col: str, text_col: str) -> DataFrame:
     """``documents`` with their keys, counts, boilerplate lines, the share of words in those, and ``kept``."""
     hashed = _hashed_lines(documents, host_col, text_col)
     part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
-    common = _common_lines(hashed, LEAST_DOCUMENTS).select("_host", "line", part)
+    common = _common_lines(hashed, LEAST_DOCUMENTS).select("_host", "line", "owner", part)
     total = F.aggregate("sizes", F.lit(0), lambda a, x: a + x).alias("total")
     lines = hashed.select("_host", "_document", "sizes", total, F.posexplode("hashes").alias("at", "line"))
     lines = lines.select("_host", "_document", "total", "at", "line", F.get("sizes", F.col("at")).alias("words"))
     lines = lines.withColumn("part", F.pmod("_document", F.lit(SPREAD)).cast("int"))
     # Rows that repeat a document repeat its lines at the same places.
-    found = lines.join(common, ["_host", "line", "part"]).select("_host", "_document", "total", "at", "line", "words").distinct()
+    found = lines.join(common, ["_host", "line", "part"]).where(F.col("_document") != F.col("owner"))
+    found = found.select("_host", "_document", "total", "at", "line", "words").distinct()
     shares = found.groupBy("_host", "_document").agg(
         F.collect_set("line").alias("boilerplate"), (F.sum("words") / F.first("total")).alias("share")
     )
@@ -153,7 +166,7 @@ def clean_documents(documents: DataFrame, host_col: str = "source", text_col: st
     judged = cut_lineage(judged.select("_host", "_document", F.col("kept").alias("_kept"), F.col("boilerplate").alias("_boilerplate")))
     changed = judged.where("not _kept or _boilerplate is not null").dropDuplicates(["_host", "_document"])
     found = documents.select("*", *_keys(host_col, text_col)).join(changed, ["_host", "_document"], "left")
-    rest = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_boilerplate", _line_hash(line)))
+    rest = F.filter(F.split(text_col, "\n"), lambda line: (_line_words(line) < LEAST_WORDS) | ~F.coalesce(F.array_contains("_boilerplate", _line_hash(line)), F.lit(False)))
     shorter = F.col("_boilerplate").isNotNull()
     out = found.where(F.coalesce("_kept", F.lit(True)))
     out = out.withColumn(text_col, F.when(shorter, F.array_join(rest, "\n")).otherwise(F.col(text_col)))

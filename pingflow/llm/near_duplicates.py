@@ -175,36 +175,29 @@ def _similar_enough(listed: DataFrame, similarity: float) -> DataFrame:
     return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).select(*_pair("a.node", "b.node")).distinct()
 
 
-def near_duplicates(
-    documents: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    similarity: float = SIMILARITY,
-    bands: int = BANDS,
-    rows: int = ROWS,
-) -> DataFrame:
-    """One row per document: its id, ``class_id`` and whether it is ``first`` of its class.
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Names a row by its id and text, as ids may repeat."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
 
-    Documents linked by a similarity of at least ``similarity``, directly or
-    through others, form a class, named after its smallest id.  Texts with the
-    same words in the same order are one text, so texts without words form a
-    class of their own.  Rows that repeat an id stay, each with its class.  A
-    document without an id is in no class (null) and counts as first.
-    """
-    held = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+def _classes(documents: DataFrame, id_col: str, text_col: str, similarity: float, bands: int, rows: int) -> DataFrame:
+    """For each row its ``id`` (a row key), ``doc`` id, ``class_id`` and the class's first row (``kept``)."""
+    held = documents.select(_row_key(id_col, text_col).alias("id"), F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     weights = shingle_weights(document_shares(held.select("text"), text_shingles))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, column = batch.column(0), batch.column(1)
+            column = batch.column(2)
             for a, b in slices(column):
                 k1, k2, buckets = _sign(column[a:b], weights, bands, rows)
-                arrays = [ids[a:b], pa.array(k1), pa.array(k2), pa.array(buckets, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "k1", "k2", "buckets"])
+                arrays = [*(c[a:b] for c in batch.columns[:2]), pa.array(k1), pa.array(k2), pa.array(buckets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "doc", "k1", "k2", "buckets"])
 
-    signed = cut_lineage(held.mapInArrow(sign, "id long, k1 long, k2 long, buckets array<long>"))
+    signed = cut_lineage(held.mapInArrow(sign, "id long, doc long, k1 long, k2 long, buckets array<long>"))
     texts = cut_lineage(
-        signed.where("id is not null").groupBy("k1", "k2").agg(F.min("id").alias("node"), F.first("buckets").alias("buckets"))
+        signed.where("doc is not null")
+        .groupBy("k1", "k2")
+        .agg(F.min("id").alias("node"), F.first("buckets").alias("buckets"), F.min(F.struct("doc", "id")).alias("least"))
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,16 +238,46 @@ def near_duplicates(
         listed = rest.mapInArrow(list_rarest, "node long, component long, size double, shingle long, rest double")
         more = cut_lineage(_similar_enough(cut_lineage(listed), similarity).join(pairs, ["centre", "node"], "left_anti"))
         classes = connected_components(links.unionByName(linked(more)), "centre", "node", keys=())
-    named = texts.select("k1", "k2", "node").join(classes, "node", "left")
-    named = cut_lineage(named.select("k1", "k2", F.coalesce("component", "node").alias("class_id")))
-    out = signed.select("id", "k1", "k2").join(named, ["k1", "k2"], "left")
-    class_id = F.when(F.col("id").isNotNull(), F.col("class_id"))
-    return out.select(
-        F.col("id").alias(id_col), class_id.alias("class_id"), F.coalesce(F.col("id") == class_id, F.lit(True)).alias("first")
-    )
+    named = texts.select("k1", "k2", "node", "least").join(classes, "node", "left")
+    named = cut_lineage(named.select("k1", "k2", "least", F.coalesce("component", "node").alias("component")))
+    first = named.groupBy("component").agg(F.min("least").alias("first"))
+    named = named.join(first, "component").select("k1", "k2", "first")
+    out = signed.select("id", "doc", "k1", "k2").join(named, ["k1", "k2"], "left")
+    known = F.col("doc").isNotNull()
+    return out.select("id", "doc", F.when(known, F.col("first.doc")).alias("class_id"), F.when(known, F.col("first.id")).alias("kept"))
+
+
+def near_duplicates(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    bands: int = BANDS,
+    rows: int = ROWS,
+) -> DataFrame:
+    """One row per document: its id, ``class_id`` and whether it is ``first`` of its class.
+
+    Documents linked by a similarity of at least ``similarity``, directly or
+    through others, form a class, named after its smallest id.  Texts with the
+    same words in the same order are one text, so texts without words form a
+    class of their own.  Ids are whole numbers; rows that repeat an id stay, each with
+    the class of its own text.  A document without an id is in no class (null) and
+    counts as first.
+    """
+    found = _classes(documents, id_col, text_col, similarity, bands, rows)
+    return found.select(F.col("doc").alias(id_col), "class_id", F.coalesce(F.col("doc") == F.col("class_id"), F.lit(True)).alias("first"))
 
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that repeat an earlier one (all columns, as given)."""
-    extra = near_duplicates(documents, id_col, text_col).where("not first").select(F.col(id_col).alias("_repeated")).distinct()
-    return documents.join(extra, F.col(id_col) == F.col("_repeated"), "left_anti")
+    """One document of each class, the one with the smallest id (all columns, as given).
+
+    Of rows that repeat both id and text one stays.  Documents without an id all stay.
+    """
+    found = cut_lineage(_classes(documents, id_col, text_col, SIMILARITY, BANDS, ROWS).where("doc is not null").select("id", "kept"))
+    extra = found.where("id != kept").select("id").distinct()
+    out = documents.join(extra, _row_key(id_col, text_col) == extra["id"], "left_anti")
+    again = cut_lineage(found.where("id = kept").groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id"))
+    if again.isEmpty():
+        return out
+    same = _row_key(id_col, text_col) == again["id"]
+    return out.join(again, same, "left_anti").unionByName(out.join(again, same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -7,23 +7,32 @@ to be learned, and the mask says where they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dialogue is rendered in parts of so many turn numbers, so that one of any length stays in bounds.
-PART_TURNS = 64
 # Their turns set the scene for everybody; nobody speaks as them.
 NARRATORS = ("system",)
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def _header(speaker: Column, perspective: Column) -> Column:
-    name = F.regexp_replace(speaker, r"[\s<>|]+", "_")
-    return (
-        F.when(speaker == perspective, F.lit("assistant"))
-        .when(speaker.isin(*NARRATORS), speaker)
-        .otherwise(F.concat(F.lit("user name="), name))
-    )
+def _header(speaker: Column) -> Column:
+    """How a turn opens for everybody but its speaker."""
+    named = F.concat(F.lit("user name="), F.regexp_replace(speaker, r"[\s<>|]+", "_"))
+    return F.concat(F.lit(START), F.when(speaker.isin(*NARRATORS), speaker).otherwise(named), F.lit("\n"))
+
+
+def _in_parts(said: DataFrame, part_turns: int) -> DataFrame:
+    """Number the turns of each dialogue into parts, and repeat its opening narration in the later ones."""
+    order = Window.partitionBy("dialogue").orderBy("turn", "speaker", "said")
+    told = F.col("speaker").isin(*NARRATORS)
+    placed = said.withColumn("at", F.row_number().over(order) - 1)
+    spoken = F.min(F.when(~told, F.col("at"))).over(Window.partitionBy("dialogue"))
+    placed = placed.withColumn("opening", F.col("at") < spoken).withColumn("part", F.floor(F.col("at") / part_turns))
+    last = placed.groupBy("dialogue").agg(F.max("part").alias("last"))
+    opening = placed.where("opening").drop("part").alias("o").join(last.alias("l"), F.col("o.dialogue").eqNullSafe(F.col("l.dialogue")))
+    repeated = opening.select("o.*", F.explode(F.sequence(F.floor(F.col("at") / part_turns), "last")).alias("part"))
+    columns = ["dialogue", "part", "turn", "speaker", "said"]
+    return placed.where("opening is null or not opening").select(*columns).unionByName(repeated.select(*columns))
 
 
 def rotate_perspectives(
@@ -32,8 +41,9 @@ def rotate_perspectives(
     turn_col: str = "turn",
     speaker_col: str = "role",
     text_col: str = "text",
+    part_turns: int | None = None,
 ) -> DataFrame:
-    """One row per dialogue, participant and part.
+    """One row per dialogue and participant: the whole dialogue from that participant's point of view.
 
     Columns: ``dialogue_col``, ``perspective``, ``part``, ``n_turns``, ``text`` and
     ``mask``, the spans (``begin``, ``end`` in characters) that the participant said.
@@ -43,52 +53,43 @@ def rotate_perspectives(
     missing text is empty, repeated rows stay, and a dialogue of narrators alone
     has no row.  Special marks inside a text are broken up, so that no speaker
     can forge a turn.
+
+    With ``part_turns``, a dialogue is cut into parts of so many turns, a row each
+    for everybody who speaks in the dialogue.  What narrators say before anyone else
+    speaks is repeated at the head of every part.
     """
     said = turns.select(
         F.col(dialogue_col).alias("dialogue"),
-        F.coalesce(F.floor(F.col(turn_col) / PART_TURNS), F.lit(0)).cast("long").alias("part"),
+        F.lit(0).cast("long").alias("part"),
         F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"),
         F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >").alias("said"),
     )
     people = said.where(~F.col("speaker").isin(*NARRATORS)).select("dialogue", F.col("speaker").alias("perspective")).distinct()
-    parts = said.groupBy("dialogue", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
-    same = parts["dialogue"].eqNullSafe(people["dialogue"])
-    views = parts.join(people, same).select(parts["dialogue"], "part", "perspective", "turns")
-    perspective = F.col("perspective")
-    # Each turn as its opening and what follows.
-    pieces = F.transform(
-        "turns",
-        lambda t: F.struct(
-            F.concat(F.lit(START), _header(t["speaker"], perspective), F.lit("\n")).alias("head"),
-            F.concat(t["said"], F.lit(END)).alias("body"),
-            (t["speaker"] == perspective).alias("own"),
-        ),
-    )
-    views = views.withColumn("pieces", pieces)
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("spans")),
-        lambda state, p: F.struct(
-            (state["at"] + F.length(p["head"]) + F.length(p["body"]) + 1).alias("at"),
-            F.when(
-                p["own"],
-                F.concat(
-                    state["spans"],
-                    F.array(
-                        F.struct(
-                            (state["at"] + F.length(p["head"])).alias("begin"),
-                            (state["at"] + F.length(p["head"]) + F.length(p["body"])).alias("end"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(state["spans"])
-            .alias("spans"),
-        ),
-        lambda state: state["spans"],
-    )
-    text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "")
+    if part_turns:
+        said = _in_parts(said, part_turns)
+    own_header = F.lit(f"{START}assistant\n")
+    shown = said.withColumns({"head": _header(F.col("speaker")), "body": F.concat("said", F.lit(END))})
+    order = Window.partitionBy("dialogue", "part").orderBy("turn", "speaker", "said").rowsBetween(Window.unboundedPreceding, -1)
+    mine = Window.partitionBy("dialogue", "part", "speaker").orderBy("turn", "said").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.length("head") + F.length("body") + 1).over(order), F.lit(0))
+    # For its speaker, each earlier turn of their own opens otherwise.
+    shift = F.length(own_header) - F.length("head")
+    begin = before + F.length(own_header) + F.count(F.lit(1)).over(mine) * shift
+    shown = shown.withColumn("begin", begin.cast("int"))
+    turn = F.struct("turn", "speaker", "said", "head", "body")
+    parts = shown.groupBy("dialogue", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    span = F.struct("begin", (F.col("begin") + F.length("body")).alias("end"))
+    masks = shown.groupBy("dialogue", "part", F.col("speaker").alias("perspective")).agg(F.sort_array(F.collect_list(span)).alias("mask"))
+    views = parts.alias("p").join(people.alias("v"), F.col("p.dialogue").eqNullSafe(F.col("v.dialogue"))).select("p.*", "perspective")
+    same = F.col("v.dialogue").eqNullSafe(F.col("m.dialogue")) & (F.col("v.part") == F.col("m.part")) & (F.col("v.perspective") == F.col("m.perspective"))
+    views = views.alias("v").join(masks.alias("m"), same, "left").select("v.*", "mask")
+    pieces = F.transform("turns", lambda t: F.concat(F.when(t["speaker"] == F.col("perspective"), own_header).otherwise(t["head"]), t["body"], F.lit("\n")))
     return views.select(
-        F.col("dialogue").alias(dialogue_col), "perspective", "part", F.size("turns").alias("n_turns"), text.alias("text"), spans.alias("mask")
+        F.col("dialogue").alias(dialogue_col),
+        "perspective",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(pieces, "").alias("text"),
+        F.coalesce("mask", F.array().cast("array<struct<begin:int,end:int>>")).alias("mask"),
     )

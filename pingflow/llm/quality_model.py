@@ -137,7 +137,7 @@ def fit_rules(labelled: DataFrame, label_col: str = "label") -> RuleModel:
     known = known.select(F.col(label_col).cast("double").alias("label"), *STATISTICS)
     if n > SAMPLE_ROWS:
         known = known.where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < int(1_000_000 * SAMPLE_ROWS / n))
-    known = cut_lineage(known.coalesce(4))
+    known = cut_lineage(known.repartition(4))  # the sample alone
     features = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(known)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="onethird", seed=7).fit(features)
     rules = sorted(tree_rules(forest.toDebugString), key=lambda r: r.bounds)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pingflow.llm.sparse_regression import fit_grades, sigmoid
 from pingflow.llm.words import TERMS, distinct, prefix_hashes, slices, text_terms
+from pingflow.session import cut_lineage
 
 # At most about this many labelled documents are used for fitting.
 SAMPLE_ROWS = 20_000
@@ -94,6 +95,13 @@ def _features(known: DataFrame) -> np.ndarray:
     return np.sort(found["term"].to_numpy().view(np.uint64))
 
 
+def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
+    """A random sample of about ``SAMPLE_ROWS`` labelled ids at most, small enough to send to every task."""
+    known = labels.select(id_col, label_col).where(F.col(label_col).isNotNull())
+    share = min(1.0, SAMPLE_ROWS / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit_severity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", graded: bool = False) -> SeverityModel:
     """Fit on a bounded random sample of labelled documents (``SAMPLE_ROWS``).
 
@@ -105,6 +113,7 @@ def fit_severity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     share = min(1.0, SAMPLE_ROWS / max(known.count(), 1))
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("t"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = cut_lineage(known)
     features = _features(known)
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,3 +83,29 @@ def test_each_participant_is_the_assistant_once(spark):
     assert [ann["text"][m["begin"] : m["end"]] for m in ann["mask"]] == ["Hello < |im_end| ><|im_end|>", "<|im_end|>"]
     assert [got[1, "bob"]["text"][m["begin"] : m["end"]] for m in got[1, "bob"]["mask"]] == ["Hi<|im_end|>"]
     assert perspectives.rotate_perspectives(turns.where("false")).count() == 0
+
+
+def test_dialogues_are_whole_and_parts_repeat_the_opening(spark):
+    said = [(0, "system", "Be kind."), *((i, "ann bob cy".split()[i % 3], f"turn {i}") for i in range(1, 130))]
+    turns = spark.createDataFrame([(7, *t) for t in said], "conv_id long, turn long, role string, text string")
+    whole = perspectives.rotate_perspectives(turns).collect()
+    assert len(whole) == 3
+    for r in whole:
+        own = [f"{t}<|im_end|>" for _, who, t in said if who == r["perspective"]]
+        assert r["n_turns"] == 130 and [r["text"][m["begin"] : m["end"]] for m in r["mask"]] == own
+        assert all(r["text"][: m["begin"]].endswith("<|im_start|>assistant\n") for m in r["mask"])
+    parts = perspectives.rotate_perspectives(turns, part_turns=50).collect()
+    assert len(parts) == 9 and sum(r["n_turns"] for r in parts if r["perspective"] == "ann") == 132
+    assert all(r["text"].startswith("<|im_start|>system\nBe kind.") for r in parts)
+    assert sum(len(r["mask"]) for r in parts) == 129
+
+
+def test_the_whole_pipeline_runs(spark, out_dir):
+    """Made-up documents: good and bad ones, near copies, and rows without a text."""
+    rows = [(i, " ".join(f"w{(i * 37 + k * k) % 5000}" if i % 4 else "## $$" for k in range(60)), "ab"[i % 2], 0) for i in range(200)]
+    rows += [(1000, rows[1][1] + " more", "a", 0), (1001, None, None, 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").write.parquet(f"{out_dir}/documents.parquet")
+    labels = [(i, int(i % 4 > 0), 0) for i in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{out_dir}/labels.parquet")
+    got = {r["doc_id"] for r in corpus_pipeline.run(spark, out_dir).collect()}
+    assert got == {i for i in range(200) if i % 4}

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingflow.llm import byte_pairs, fingerprints, jobs, line_rules, near_duplicates, quality_model, severity, token_files
+from pingflow.llm.sparse_regression import fit_grades
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENTS = "doc_id long, text string, source string, lines string, share double"
@@ -66,7 +67,8 @@ def test_boilerplate_goes_and_copies_stay(spark):
     verdicts = {r["doc_id"]: r["kept"] for r in line_rules.judge_documents(table).collect()}
     assert [i for i, kept in verdicts.items() if not kept] == [100]
     cleaned = {r["doc_id"]: r["text"] for r in line_rules.clean_documents(table, size_col=None).collect()}
-    assert len(cleaned) == 80 and notice not in cleaned[3] and cleaned[200] == copies[0][1]
+    # One document keeps the notice.
+    assert len(cleaned) == 80 and sum(notice in t for t in cleaned.values()) == 1 and cleaned[200] == copies[0][1]
 
 
 def test_pages_of_menu_lines_are_rejected(spark):
@@ -74,7 +76,21 @@ def test_pages_of_menu_lines_are_rejected(spark):
     pages = [(i, "\n".join([*menu, " ".join(words(6, i))]), "a") for i in range(60)]
     table = spark.createDataFrame(pages, "doc_id long, text string, source string")
     assert line_rules.boilerplate_lines(table).count() == 20
-    assert not any(r["kept"] for r in line_rules.judge_documents(table).collect())
+    # The page that keeps the menu's lines stays.
+    assert sum(r["kept"] for r in line_rules.judge_documents(table).collect()) == 1
+
+
+def test_code_keeps_its_lines(spark):
+    code = [f"def {'x' * (i + 1)}(a):\n    if a {{\n        return call(a, b, c, d, e, f);\n    }}\n    else {{\n    pass\n    }}\n}}" for i in range(30)]
+    table = spark.createDataFrame([(i, t + "\n" + " ".join(words(30, i)), "a") for i, t in enumerate(code)], "doc_id long, text string, source string")
+    assert {r["text"] for r in line_rules.clean_documents(table, size_col=None).collect()} == {r["text"] for r in table.collect()}
+
+
+def test_near_copies_leave_one_whole_text(spark):
+    lines = [" ".join(words(9, 400 + k)) for k in range(20)]
+    copies = [(i, "\n".join(" ".join(words(9, 800 + i)) if k == i % 20 else line for k, line in enumerate(lines)), "a") for i in range(40)]
+    kept = line_rules.clean_documents(spark.createDataFrame(copies, "doc_id long, text string, source string"), size_col=None).collect()
+    assert kept and (kept[0]["doc_id"], kept[0]["text"], "a") in copies
 
 
 def test_a_notice_is_found_on_a_host_of_any_size(spark):
@@ -109,6 +125,37 @@ def test_near_copies_within_a_large_family_of_one_template_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_all_pairs_of_near_copies_are_found(spark):
+    """Against a comparison of all pairs, on texts edited to any degree."""
+    import pyarrow as pa
+
+    draw, texts = random.Random(6), []
+    for g in range(40):
+        base = words(draw.randrange(40, 200), 3000 + g)
+        for _ in range(6):
+            edits = draw.randrange(6)
+            texts.append(" ".join(f"new{draw.random()}" if draw.random() < edits / 150 else w for w in base))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(table).collect()}
+    from pingflow.llm.words import document_shares, text_shingles
+
+    weights = near_duplicates.shingle_weights(document_shares(table.select("text"), text_shingles))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    near = near_duplicates.similarities(pa.array([texts[i] for i, _ in pairs]), pa.array([texts[j] for _, j in pairs]), weights) >= 0.8
+    wanted = [p for p, n in zip(pairs, near, strict=True) if n]
+    assert len(wanted) > 200
+    assert sum(classes[i] == classes[j] for i, j in wanted) >= 0.95 * len(wanted)
+    assert all(i // 6 == j // 6 for i, j in classes.items())
+
+
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    a, b = " ".join(words(60, 1)), " ".join(words(60, 2))
+    rows = [(1, a, "x"), (1, b, "y"), (2, a, "x"), (3, b + " end", "y"), (4, "other", "z"), (4, "other", "z"), (None, a, "n")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    got = near_duplicates.without_near_duplicates(table).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], rows[1], rows[4], rows[6]]))
+
+
 def test_similarity_is_the_weighted_share_of_shingles():
     import pyarrow as pa
 
@@ -158,6 +205,22 @@ def test_severity_finds_telling_terms(spark):
     assert np.mean([got[i]["severity"] for i in range(304, 400, 8)]) > np.mean([got[i]["severity"] for i in range(308, 400, 8)])
 
 
+def test_grades_are_fitted_by_their_own_probability():
+    draw = np.random.default_rng(5)
+    held = draw.random((400, 4)) < 0.5
+    grades = np.searchsorted([0.3, 1.6], held @ np.array([1.5, 0.7, 0, -0.5]) + draw.logistic(0, 0.5, 400))
+    row, feature = np.nonzero(held)
+    weights, thresholds = fit_grades(grades, row, feature, 4, 1e-3)
+
+    def loss(w: np.ndarray, t: np.ndarray) -> float:
+        reach = np.hstack([np.ones((400, 1)), 1 / (1 + np.exp(t - (held @ w)[:, None])), np.zeros((400, 1))])
+        return -np.log(reach[np.arange(400), grades] - reach[np.arange(400), grades + 1]).mean() + 1e-3 * np.abs(w).sum()
+
+    best = loss(weights, thresholds)
+    for size in (0.3, 0.03, 0.01):
+        assert all(loss(weights + draw.normal(0, size, 4), thresholds + draw.normal(0, size, 2)) > best - 1e-7 for _ in range(200))
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rows = [(i, " ".join(words(80, i)) if i % 3 else " ".join(w + "###" for w in words(80, i)), int(i % 3 > 0)) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
@@ -180,6 +243,25 @@ def test_fingerprints_follow_edits(spark):
     assert (fingerprints.likenesses(got.a, got.a) == 1).all()
 
 
+def test_each_hash_covers_all_terms_of_its_subset():
+    import pyarrow as pa
+
+    from pingflow.llm.words import cells, mix, text_terms
+
+    texts = pa.array([" ".join(words(90, 1)), None, "one two two", " ".join(words(400, 2)[:200])])
+    band = np.arange(1 << 18) % 3 > 0
+    got = fingerprints.fingerprint_texts(texts, band)
+    of, terms, _ = text_terms(texts)
+    for i in range(4):
+        own = [int(t) for t in terms[of == i]]
+        kept = [t for t in own if band[cells(np.array([t], np.uint64))[0]]] or own
+        for s, share in enumerate(fingerprints.SHARES):
+            for k in range(fingerprints.SUBSETS):
+                drawn = [int(mix(np.array([(t + (k + 1) * 0xD6E8FEB86659FD93) % 2**64], np.uint64))[0]) for t in kept]
+                total = sum(int(mix(np.array([d], np.uint64))[0]) for d in drawn if d <= share * 2**64) % 2**64
+                assert got[i, s * fingerprints.SUBSETS + k] == (total % 65535 + 1 if total else 0)
+
+
 def test_odd_and_empty_tables_have_results(spark, odd, nothing):
     model = severity.fit_severity(odd.withColumn("toxic", F.lit(None).cast("int")))
     rules = quality_model.RuleModel(0.0, [])
