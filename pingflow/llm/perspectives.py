@@ -29,8 +29,8 @@ def _in_parts(said: DataFrame, part_turns: int) -> DataFrame:
     spoken = F.min(F.when(~told, F.col("at"))).over(Window.partitionBy("dialogue"))
     placed = placed.withColumn("opening", F.col("at") < spoken).withColumn("part", F.floor(F.col("at") / part_turns))
     last = placed.groupBy("dialogue").agg(F.max("part").alias("last"))
-    opening = placed.where("opening").drop("part").alias("o").join(last.alias("l"), F.col("o.dialogue").eqNullSafe(F.col("l.dialogue")))
-    repeated = opening.select("o.*", F.explode(F.sequence(F.floor(F.col("at") / part_turns), "last")).alias("part"))
+    opening = placed.where("opening").drop("part").join(last, "dialogue")
+    repeated = opening.select("*", F.explode(F.sequence(F.floor(F.col("at") / part_turns), "last")).alias("part"))
     columns = ["dialogue", "part", "turn", "speaker", "said"]
     return placed.where("opening is null or not opening").select(*columns).unionByName(repeated.select(*columns))
 
@@ -59,37 +59,42 @@ def rotate_perspectives(
     speaks is repeated at the head of every part.
     """
     said = turns.select(
-        F.col(dialogue_col).alias("dialogue"),
+        F.struct(F.col(dialogue_col).alias("id")).alias("dialogue"),  # a missing id is equal to itself
         F.lit(0).cast("long").alias("part"),
         F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"),
         F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >").alias("said"),
     )
-    people = said.where(~F.col("speaker").isin(*NARRATORS)).select("dialogue", F.col("speaker").alias("perspective")).distinct()
     if part_turns:
         said = _in_parts(said, part_turns)
-    own_header = F.lit(f"{START}assistant\n")
-    shown = said.withColumns({"head": _header(F.col("speaker")), "body": F.concat("said", F.lit(END))})
-    order = Window.partitionBy("dialogue", "part").orderBy("turn", "speaker", "said").rowsBetween(Window.unboundedPreceding, -1)
-    mine = Window.partitionBy("dialogue", "part", "speaker").orderBy("turn", "said").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.length("head") + F.length("body") + 1).over(order), F.lit(0))
-    # For its speaker, each earlier turn of their own opens otherwise.
-    shift = F.length(own_header) - F.length("head")
-    begin = before + F.length(own_header) + F.count(F.lit(1)).over(mine) * shift
-    shown = shown.withColumn("begin", begin.cast("int"))
-    turn = F.struct("turn", "speaker", "said", "head", "body")
+    opens = F.lit(f"{START}assistant\n")
+    shown = said.select("dialogue", "part", "turn", "speaker", "said", _header(F.col("speaker")).alias("head"), F.concat("said", F.lit(END)).alias("body"))
+    order = Window.partitionBy("dialogue", "part").orderBy("turn", "speaker", "said")
+    size = F.length("head") + F.length("body") + 1
+    before = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size
+    shown = shown.select("dialogue", "part", "speaker", "head", "body", F.row_number().over(order).alias("at"), before.cast("int").alias("before"))
+    turn = F.struct("at", "speaker", "head", "body")
     parts = shown.groupBy("dialogue", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    span = F.struct("begin", (F.col("begin") + F.length("body")).alias("end"))
-    masks = shown.groupBy("dialogue", "part", F.col("speaker").alias("perspective")).agg(F.sort_array(F.collect_list(span)).alias("mask"))
-    views = parts.alias("p").join(people.alias("v"), F.col("p.dialogue").eqNullSafe(F.col("v.dialogue"))).select("p.*", "perspective")
-    same = F.col("v.dialogue").eqNullSafe(F.col("m.dialogue")) & (F.col("v.part") == F.col("m.part")) & (F.col("v.perspective") == F.col("m.perspective"))
-    views = views.alias("v").join(masks.alias("m"), same, "left").select("v.*", "mask")
-    pieces = F.transform("turns", lambda t: F.concat(F.when(t["speaker"] == F.col("perspective"), own_header).otherwise(t["head"]), t["body"], F.lit("\n")))
+    own = F.struct("before", F.length("head").alias("head"), F.length("body").alias("body"))
+    masks = shown.where(~F.col("speaker").isin(*NARRATORS)).groupBy("dialogue", "part", F.col("speaker").alias("perspective"))
+    masks = masks.agg(F.sort_array(F.collect_list(own)).alias("own"))
+
+    def span(turn: Column, earlier: Column) -> Column:
+        """Each earlier turn of their own opens otherwise for its speaker than for the rest."""
+        begin = turn["before"] + F.length(opens) + earlier * (F.length(opens) - turn["head"])
+        return F.struct(begin.alias("begin"), (begin + turn["body"]).alias("end"))
+
+    if part_turns:
+        people = masks.select("dialogue", "perspective").distinct()
+        views = parts.join(people, "dialogue").join(masks, ["dialogue", "part", "perspective"], "left")
+    else:
+        views = parts.join(masks, ["dialogue", "part"])
+    pieces = F.transform("turns", lambda t: F.concat(F.when(t["speaker"] == F.col("perspective"), opens).otherwise(t["head"]), t["body"], F.lit("\n")))
     return views.select(
-        F.col("dialogue").alias(dialogue_col),
+        F.col("dialogue.id").alias(dialogue_col),
         "perspective",
         "part",
         F.size("turns").alias("n_turns"),
         F.array_join(pieces, "").alias("text"),
-        F.coalesce("mask", F.array().cast("array<struct<begin:int,end:int>>")).alias("mask"),
+        F.coalesce(F.transform("own", span), F.array().cast("array<struct<begin:int,end:int>>")).alias("mask"),
     )
