@@ -27,11 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingflow.llm.pieces import TOKENIZER_BYTES, PieceCache, byte_letters, tokenizer_cache
+from pingflow.llm.pieces import PieceCache, byte_letters, tokenizer_cache
 from pingflow.llm.words import slices
 from pingflow.session import cut_lineage
 
 _RUNS = re.compile(r" +[^ ]*|[^ ]+").findall
+# Each side keeps the ids of the pieces it saw, about twice as many bytes at most.
+CACHE_BYTES = 80 << 20
 # Links are counted so many at a time.
 COUNT_LINKS = 1 << 21
 
@@ -109,7 +111,7 @@ class Aligner:
             found = model.encode([p.removeprefix(" ") for p in pieces], num_threads=1)
             return (blank if p == " " else array("H", ids).tobytes() for p, ids in zip(pieces, found, strict=True))
 
-        self.a, self.b = tokenizer_cache(a), PieceCache(encode, _blank_pieces, TOKENIZER_BYTES)
+        self.a, self.b = tokenizer_cache(a, CACHE_BYTES), PieceCache(encode, _blank_pieces, CACHE_BYTES)
         self.names = self._names()
 
     def _names(self) -> pa.Array:

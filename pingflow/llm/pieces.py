@@ -20,8 +20,8 @@ ROW_PIECES = 4000
 # What a cache holds before it starts to forget, and what an entry takes besides its bytes.
 CACHE_BYTES = 24 << 20
 ENTRY_BYTES = 200
-# The caches of whole tokenizers, for which a new piece is dear.
-TOKENIZER_BYTES = 48 << 20
+# The cache of a tokenizer, for which a new piece is dear.
+TOKENIZER_BYTES = 160 << 20
 
 _BLANK_THEN_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -56,8 +56,8 @@ class PieceCache:
         """The ids of each text."""
         cut = [self.split(t) for t in texts]
         missing = set(chain.from_iterable(cut)).difference(self.recent)
-        found = {p: self.earlier[p] for p in missing if p in self.earlier}
-        new = [p for p in missing if p not in found]
+        found = {p: self.earlier[p] for p in missing.intersection(self.earlier)} if self.earlier else {}
+        new = list(missing.difference(found) if found else missing)
         found.update(zip(new, self.encode(new), strict=True))
         self.recent.update(found)
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
@@ -78,7 +78,7 @@ def byte_letters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def tokenizer_cache(content: str) -> PieceCache:
+def tokenizer_cache(content: str, limit: int = TOKENIZER_BYTES) -> PieceCache:
     """Encoder of the byte-level vocabulary in ``content`` (JSON), two bytes for an id.
 
     A worker keeps one encoder for its tasks.  New pieces are encoded in long rows;
@@ -110,4 +110,4 @@ def tokenizer_cache(content: str) -> PieceCache:
         found = {True: iter(row_ids(row)), False: iter(held)}
         return (next(found[i]) for i in inner)
 
-    return PieceCache(encode, limit=TOKENIZER_BYTES)
+    return PieceCache(encode, limit=limit)
