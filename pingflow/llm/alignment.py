@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingflow.llm.pieces import PieceCache, byte_letters, tokenizer_cache
+from pingflow.llm.pieces import PieceCache, byte_letters, tokenizer_encoder
 from pingflow.llm.words import slices
 from pingflow.session import cut_lineage
 
@@ -111,7 +111,7 @@ class Aligner:
             found = model.encode([p.removeprefix(" ") for p in pieces], num_threads=1)
             return (blank if p == " " else array("H", ids).tobytes() for p, ids in zip(pieces, found, strict=True))
 
-        self.a, self.b = tokenizer_cache(a, CACHE_BYTES), PieceCache(encode, _blank_pieces, CACHE_BYTES)
+        self.a, self.b = tokenizer_encoder(a, CACHE_BYTES), PieceCache(encode, _blank_pieces, CACHE_BYTES)
         self.names = self._names()
 
     def _names(self) -> pa.Array:
@@ -123,8 +123,7 @@ class Aligner:
         spaced = [f" {t}" if t else "" for t in texts.to_pylist()]
         wanted = [t.encode() for t in spaced]
         whole, sides = np.ones(len(texts), bool), []
-        for cache, table in ((self.a, self.a_bytes), (self.b, self.b_bytes)):
-            parts = cache.texts(spaced)
+        for parts, table in ((self.a.texts(pa.array(spaced, pa.string())), self.a_bytes), (self.b.texts(spaced), self.b_bytes)):
             ids, counts = np.frombuffer(b"".join(parts), np.uint16).astype(np.int64), np.array([len(p) // 2 for p in parts], np.int64)
             joined = table.take(pa.array(ids))
             ends = np.append(0, np.cumsum(pc.binary_length(joined)))

@@ -3,10 +3,13 @@
 Byte-level vocabularies split a text before every blank that a character other
 than white space follows, so the pieces between those places have the same ids
 in any text.  Corpora repeat most pieces; a worker keeps the ids of those it saw.
+``PieceCache`` looks up each piece of a text, ``ColumnEncoder`` each distinct piece
+of a whole column.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -14,6 +17,9 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
+from pingflow.llm.words import text_bytes
 
 # So many new pieces are encoded together.
 ROW_PIECES = 4000
@@ -55,16 +61,21 @@ class PieceCache:
     def texts(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text."""
         cut = [self.split(t) for t in texts]
-        missing = set(chain.from_iterable(cut)).difference(self.recent)
+        ids = self.pieces(chain.from_iterable(cut))
+        return [b"".join(map(ids.__getitem__, c)) for c in cut]
+
+    def pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """The ids of at least these pieces."""
+        missing = set(pieces).difference(self.recent)
         found = {p: self.earlier[p] for p in missing.intersection(self.earlier)} if self.earlier else {}
         new = list(missing.difference(found) if found else missing)
         found.update(zip(new, self.encode(new), strict=True))
         self.recent.update(found)
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
-        out = [b"".join(map(self.recent.__getitem__, c)) for c in cut]
+        held = self.recent
         if self.size > self.limit:
-            self.earlier, self.recent, self.size = self.recent, {}, 0
-        return out
+            self.earlier, self.recent, self.size = held, {}, 0
+        return held
 
 
 def byte_letters() -> list[str]:
@@ -77,37 +88,85 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+_BYTES = np.arange(256)
+_ASCII = _BYTES < 128
+_LETTER = _ASCII & np.array([chr(b).isalpha() for b in range(256)])
+_MARK = (_BYTES > 32) & (_BYTES < 127)
+# First bytes of characters that are not white space; white space beyond ASCII begins with one of the four left out.
+_SOLID = _MARK | (_BYTES > 0xC2) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3])
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, and the end, whether the text before and after it tokenise alone.
+
+    That is so before a blank that starts a word, after an ASCII letter that no
+    letter follows, and on both sides of a single line break between two marks.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    letter, mark = _LETTER[data], _MARK[data]
+    starts[:-2] |= (data[:-1] == 32) & _SOLID[data[1:]]
+    starts[1:-1] |= letter[:-1] & (_ASCII[data] & ~letter)[1:]
+    breaks = np.flatnonzero(data[1:-1] == 10) + 1
+    breaks = breaks[mark[breaks - 1] & mark[breaks + 1]]
+    starts[breaks] = starts[breaks + 1] = True
+    return starts
+
+
+class ColumnEncoder:
+    """Ids of the texts of a column, two bytes each; each distinct piece is looked up once."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int) -> None:
+        self.cache = PieceCache(encode, limit=limit)
+
+    def texts(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null counts as empty."""
+        data, ends = text_bytes(texts)
+        if not len(data):
+            return [b""] * len(texts)
+        starts = piece_starts(data)
+        starts[ends] = True
+        at = np.flatnonzero(starts)
+        cut = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data)).dictionary_encode()
+        distinct = cut.dictionary.to_pylist()
+        ids = self.cache.pieces(distinct)
+        found = pa.array(map(ids.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(cut.indices)
+        _, offsets, joined = found.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(at, ends)].tolist()
+        return [joined[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
 @lru_cache(maxsize=1)
-def tokenizer_cache(content: str, limit: int = TOKENIZER_BYTES) -> PieceCache:
+def tokenizer_encoder(content: str, limit: int = TOKENIZER_BYTES) -> ColumnEncoder:
     """Encoder of the byte-level vocabulary in ``content`` (JSON), two bytes for an id.
 
-    A worker keeps one encoder for its tasks.  New pieces are encoded in long rows;
-    as pieces tokenise alone, the length of the tokens tells where each one ends.
+    A worker keeps one encoder for its tasks.  New pieces are encoded in long rows
+    with a zero character between them, at which the tokenizer is told to split;
+    the length of the tokens tells where each piece ends.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task a core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    entries = tokenizer.get_vocab()
+    described = json.loads(content)
+    at_zero = {"type": "Split", "pattern": {"String": "\0"}, "behavior": "Removed", "invert": False}
+    described["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [at_zero, described["pre_tokenizer"]]}
+    single, rows = Tokenizer.from_str(content), Tokenizer.from_str(json.dumps(described))
+    single.encode_special_tokens = rows.encode_special_tokens = True  # their strings in a text are ordinary text
+    entries = single.get_vocab()
     size = np.zeros(max(entries.values()) + 1, np.int64)
     size[list(entries.values())] = [len(entry) for entry in entries]
 
-    def row_ids(row: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(row), ROW_PIECES):
-            part = row[k : k + ROW_PIECES]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, np.uint16)
+    def row_ids(pieces: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(pieces), ROW_PIECES):
+            part = pieces[k : k + ROW_PIECES]
+            ids = np.array(rows.encode_batch_fast(["\0".join(part)], add_special_tokens=False)[0].ids, np.uint16)
             ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
             data, cuts = ids.tobytes(), [0, *(2 * ends).tolist()]
             yield from (data[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
-        # A piece that begins otherwise is the first of its text and stands alone.
-        inner = [p[:1] == " " and not p[1:2].isspace() and len(p) > 1 for p in pieces]
-        row = [p for p, i in zip(pieces, inner, strict=True) if i]
-        alone = [p for p, i in zip(pieces, inner, strict=True) if not i]
-        held = [np.array(e.ids, np.uint16).tobytes() for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
-        found = {True: iter(row_ids(row)), False: iter(held)}
-        return (next(found[i]) for i in inner)
-
-    return PieceCache(encode, limit=limit)
+        held = row_ids([p for p in pieces if "\0" not in p])
+        return (
+            np.array(single.encode(p, add_special_tokens=False).ids, np.uint16).tobytes() if "\0" in p else next(held) for p in pieces
+        )
+
+    return ColumnEncoder(encode, limit)

@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.llm.pieces import tokenizer_cache
+from pingflow.llm.pieces import tokenizer_encoder
 from pingflow.llm.words import slices
 from pingflow.session import cut_lineage
 
 LONGEST = 16
 SEGMENT = 128
 BLOCK_IDS = 1 << 17
+# Texts that are encoded together: more of them share more pieces.
+ENCODED_BYTES = 8 << 20
 
 _BLOCK = "doc_ids array<long>, lengths array<int>, start long, points array<int>, payload binary"
 
@@ -140,10 +142,10 @@ def write_token_files(
     end = np.array([end_id], np.uint16).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = tokenizer_cache(content)
+        encoder = tokenizer_encoder(content)
         for batch in batches:
-            for a, b in slices(batch.column(1)):
-                ids = cache.texts(batch.column(1)[a:b].fill_null("").to_pylist())
+            for a, b in slices(batch.column(1), limit=ENCODED_BYTES):
+                ids = encoder.texts(batch.column(1)[a:b])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], _concat([x + end for x in ids])], ["id", "ids"])
 
     ordered = (

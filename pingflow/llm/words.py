@@ -75,15 +75,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[ends[0] : ends[-1]], ends.astype(np.int64) - int(ends[0])
 
 
-def slices(*columns: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts hold about a megabyte together, at least one row each."""
+def slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges whose texts hold at most ``limit`` bytes together (a megabyte), but at least one row each."""
     size = sum(np.diff(text_bytes(c)[1]) for c in columns)
     if not len(size):
         return
     total, begin = np.cumsum(size), 0
     while begin < len(size):
         before = int(total[begin - 1]) if begin else 0
-        end = int(np.searchsorted(total, before + SLICE_BYTES, "right"))
+        end = int(np.searchsorted(total, before + limit, "right"))
         end = min(max(end, begin + 1), begin + SLICE_ROWS)
         yield begin, end
         begin = end

@@ -184,3 +184,22 @@ def test_languages_without_labels_are_unknown(tongues):
         assert {r["language"] for r in languages.tag_languages(tongues, languages.fit_languages(rows)).collect()} == {"und"}
     one = languages.fit_languages(tongues.where("lang = 'aa'"))
     assert {(r["language"], r["share"]) for r in languages.tag_languages(tongues, one).collect()} == {("aa", 1.0)}
+
+
+def test_columns_encode_like_the_tokenizer_library(vocabularies):
+    """The texts are random rows of characters at which a text may or may not be cut."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from pingflow.llm.pieces import tokenizer_encoder
+
+    draw = random.Random(7)
+    letters = "ab'sretZ\u00e9.,!1 2\n\n\t   \r\0\x1c\x85\u00a0\u2003\u3000\u201c\u6f22\U0001f600<|endoftext|>"
+    texts = [None, "", *ODD[2:], *("".join(draw.choice(letters) for _ in range(draw.randrange(60))) for _ in range(5000))]
+    plain = Tokenizer.from_str(vocabularies[0])
+    plain.encode_special_tokens = True
+    want = [np.array(plain.encode(t or "", add_special_tokens=False).ids, np.uint16).tobytes() for t in texts]
+    encoder = tokenizer_encoder(vocabularies[0], 100_000)
+    for kind in (pa.string(), pa.large_string()):
+        assert encoder.texts(pa.array(["x", *texts], kind)[1:]) == want
+    assert encoder.texts(pa.array([], pa.string())) == [] and encoder.texts(pa.array([None, ""], pa.string())) == [b"", b""]
