@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,7 +28,7 @@ ROW_PIECES = 4000
 CACHE_BYTES = 24 << 20
 ENTRY_BYTES = 200
 # The cache of a tokenizer, for which a new piece is dear.
-TOKENIZER_BYTES = 160 << 20
+TOKENIZER_BYTES = 48 << 20
 
 _BLANK_THEN_SPACE = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -139,9 +140,10 @@ class ColumnEncoder:
 def tokenizer_encoder(content: str, limit: int = TOKENIZER_BYTES) -> ColumnEncoder:
     """Encoder of the byte-level vocabulary in ``content`` (JSON), two bytes for an id.
 
-    A worker keeps one encoder for its tasks.  New pieces are encoded in long rows
-    with a zero character between them, at which the tokenizer is told to split;
-    the length of the tokens tells where each piece ends.
+    A worker keeps one encoder for its tasks.  New pieces that are one word of ASCII
+    letters go straight to the merge rules.  The others are encoded in long rows with
+    a zero character between them, at which the tokenizer is told to split; the length
+    of the tokens tells where each piece ends.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task a core
     from tokenizers import Tokenizer
@@ -151,6 +153,7 @@ def tokenizer_encoder(content: str, limit: int = TOKENIZER_BYTES) -> ColumnEncod
     described["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [at_zero, described["pre_tokenizer"]]}
     single, rows = Tokenizer.from_str(content), Tokenizer.from_str(json.dumps(described))
     single.encode_special_tokens = rows.encode_special_tokens = True  # their strings in a text are ordinary text
+    model, blank = single.model, byte_letters()[32]
     entries = single.get_vocab()
     size = np.zeros(max(entries.values()) + 1, np.int64)
     size[list(entries.values())] = [len(entry) for entry in entries]
@@ -164,9 +167,12 @@ def tokenizer_encoder(content: str, limit: int = TOKENIZER_BYTES) -> ColumnEncod
             yield from (data[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
-        held = row_ids([p for p in pieces if "\0" not in p])
-        return (
-            np.array(single.encode(p, add_special_tokens=False).ids, np.uint16).tobytes() if "\0" in p else next(held) for p in pieces
-        )
+        words = [p.isascii() and p.removeprefix(" ").isalpha() for p in pieces]
+        held = row_ids([p for p, word in zip(pieces, words, strict=True) if not word and "\0" not in p])
+        for p, word in zip(pieces, words, strict=True):
+            if word:
+                yield array("H", [token.id for token in model.tokenize(p.replace(" ", blank))]).tobytes()
+            else:
+                yield array("H", single.encode(p, add_special_tokens=False).ids).tobytes() if "\0" in p else next(held)
 
     return ColumnEncoder(encode, limit)

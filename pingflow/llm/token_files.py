@@ -33,7 +33,7 @@ LONGEST = 16
 SEGMENT = 128
 BLOCK_IDS = 1 << 17
 # Texts that are encoded together: more of them share more pieces.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 16 << 20
 
 _BLOCK = "doc_ids array<long>, lengths array<int>, start long, points array<int>, payload binary"
 
@@ -159,8 +159,7 @@ def write_token_files(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, part = np.zeros(1 << 16, np.int64), None
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), np.uint16), minlength=1 << 16)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16), minlength=1 << 16)
             part = batch.column(1)[0].as_py() if len(batch) else part
         if part is not None:
             used = np.flatnonzero(total)
