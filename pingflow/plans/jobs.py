@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from pingflow.operators import (
     approx,
+    balance,
     chains,
     contacts,
     counts,
+    disclosure,
     flows,
     graph,
     homes,
@@ -543,3 +545,26 @@ def approx_zone_presence(spark: SparkSession, tables: str) -> DataFrame:
 def approx_night_dwell_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate quantiles of the 00:00-08:00 UTC dwell values per day."""
     return approx.approx_dwell_quantiles(_pings(spark, tables), end_hour=8)
+
+
+# ---------------------------------------------------------------- results for others
+
+
+def publishable_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily moves at the finest level where at least ten devices share a cell."""
+    return disclosure.publishable_flows(_pings(spark, tables))
+
+
+def balanced_mixing_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily mixing between municipalities that adds up to the residents of each."""
+    return balance.balanced_mixing(_pings(spark, tables))
+
+
+def approx_shared_devices(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated devices on both of any two days, from one stored summary per day."""
+    return daily.shared_devices_run(_pings(spark, tables), scratch_path(spark, "summaries"))
+
+
+def home_counts_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Home counts of each day as they stood after every arrival of late pings."""
+    return daily.restate_home_counts_run(_pings(spark, tables), scratch_path(spark, "restated"))

@@ -29,6 +29,8 @@ ODD = [
     "ping_quarantine",
     "lake_rebuild",
     "device_stays",
+    "publishable_flows",
+    "home_counts_restatement",
 ]
 
 
