@@ -6,6 +6,7 @@ import os
 
 import compare
 import pytest
+from pyspark.sql import functions as F
 
 from pingflow.operators.contacts import contact_pairs
 from pingflow.plans import jobs
@@ -48,3 +49,33 @@ def test_a_cell_with_many_homes_pairs_each_two_once(spark):
     pairs = contact_pairs(homes).collect()
     assert len(pairs) == 60 * 61 // 2
     assert all(r["home1"] >= r["home2"] and r["count"] == (int(r["home1"]) + 1) * (int(r["home2"]) + 1) for r in pairs)
+
+
+def test_weights_are_the_same_however_the_homes_are_cut_into_parts(spark):
+    # Made-up cells: 40 homes in 5 windows of 3 blocks, each home missing from some windows.
+    cells = spark.range(600).selectExpr(
+        "DATE'2020-03-15' + CAST(id % 3 % 2 AS INT) AS date",
+        "id DIV 3 % 5 AS bucket",
+        "concat('Z', id % 3) AS zone",
+        "concat('h', id DIV 15) AS home",
+        "id % 7 + 1 AS numdev",
+    ).where("id % 4 > 0")
+    a, b = cells.alias("a"), cells.alias("b")
+    same = "a.date = b.date AND a.bucket = b.bucket AND a.zone = b.zone AND a.home >= b.home"
+    want = a.join(b, F.expr(same)).groupBy("a.date", "a.home", "b.home", "a.zone").agg(F.sum(F.expr("a.numdev * b.numdev")))
+    want = sorted(tuple(r) for r in want.collect())
+    assert len(want) > 1000
+    for part_homes in (7, 30, 1000):
+        assert sorted(tuple(r) for r in contact_pairs(cells, part_homes).collect()) == want
+
+
+def test_pairs_are_never_shuffled_window_by_window(spark):
+    # Made-up cells: 100 homes together in every window of a block.
+    cells = spark.range(100 * 200).selectExpr(
+        "DATE'2020-03-15' AS date", "id % 200 AS bucket", "'X' AS zone", "lpad(id DIV 200, 3, '0') AS home", "1L AS numdev"
+    )
+    pairs = contact_pairs(cells)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan
+    assert pairs.count() == 100 * 101 // 2
+    assert pairs.select("count").distinct().collect() == [(200,)]
