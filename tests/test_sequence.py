@@ -38,10 +38,11 @@ def random_pings(spark, seed):
     )
 
 
+@pytest.mark.parametrize("busy_rows", [0, 1000, 200_000])
 @pytest.mark.parametrize("seed,chunk", [(1, 60), (2, 1), (3, 3600), (4, 86_400 * 365)])
-def test_next_groups_equals_single_window(spark, seed, chunk):
+def test_next_groups_equals_single_window(spark, seed, chunk, busy_rows):
     df = random_pings(spark, seed)
-    got = next_groups(df, chunk_seconds=chunk)
+    got = next_groups(df, chunk_seconds=chunk, busy_rows=busy_rows)
     want = brute_force(df).select(*got.columns)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
