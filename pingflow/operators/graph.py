@@ -39,10 +39,11 @@ def connected_components(
     ``max_iter`` rounds are an error.
     """
     keys = list(keys)
-    e = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
+    pairs = cut_lineage(edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    e = pairs.where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(*keys, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = cut_lineage(both)
-    all_nodes = _nodes(edges, keys, src, dst)
+    all_nodes = _nodes(pairs, keys, "a", "b")
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(*keys, "node")).distinct()
     labels = cut_lineage(all_nodes.select(*keys, "node", F.col("node").alias("label")))
@@ -88,11 +89,11 @@ def core_numbers(
     rounds are an error.
     """
     keys = list(keys)
-    pair = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b"))
+    pair = cut_lineage(edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     links = pair.unionByName(pair.select(*keys, F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
     links = cut_lineage(links)
     degree = links.groupBy(*keys, F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("core"))
-    cores = cut_lineage(_nodes(edges, keys, src, dst).join(degree, [*keys, "node"], "left").fillna(0, ["core"]))
+    cores = cut_lineage(_nodes(pair, keys, "a", "b").join(degree, [*keys, "node"], "left").fillna(0, ["core"]))
     place = F.row_number().over(Window.partitionBy(*keys, "a").orderBy(F.desc("core")))
     for _ in range(max_iter):
         near = links.join(cores.withColumnRenamed("node", "b"), [*keys, "b"]).select(*keys, "a", "core", place.alias("place"))
