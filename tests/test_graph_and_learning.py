@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -87,3 +88,24 @@ def test_block_clustering_covers_visited_blocks(spark, data_dir):
     rows = result.collect()
     assert rows and all(1 <= r["cluster"] <= learning.DEFAULT_CLUSTERS for r in rows)
     assert len({r["cvegeo"] for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("find", [graph.connected_components, graph.core_numbers])
+def test_links_are_computed_once(spark, find):
+    read = spark.sparkContext.accumulator(0)
+    links = spark.sparkContext.parallelize([("d", "a", "b"), ("d", "b", "c"), ("d", "x", "x")]).map(lambda r: (read.add(1), r)[1])
+    found = find(spark.createDataFrame(links, "date string, src string, dst string"))
+    assert {r["node"] for r in found.collect()} == {"a", "b", "c", "x"}
+    assert read.value == 3
+
+
+def test_profiles_are_read_again_without_the_pings(spark):
+    read = spark.sparkContext.accumulator(0)
+    # Made-up pings of two devices in one block.
+    rows = [(dt.date(2020, 3, 23), c, t, "09", "002", "0900200010011") for t, c in enumerate("aab")]
+    pings = spark.sparkContext.parallelize(rows).map(lambda r: (read.add(1), r)[1])
+    pings = spark.createDataFrame(pings, "date date, caid string, utc_timestamp long, cve_ent string, cve_mun string, cvegeo string")
+    profiles = learning.visit_profiles(pings, spark.createDataFrame([("0900200010011",)], "cvegeo string"))
+    before = read.value
+    assert [(r["cvegeo"], r["numpings"]) for r in profiles.collect()] == [("0900200010011", 3)]
+    assert read.value == before
