@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingflow.operators import graph, learning
+from pingflow.session import checkpoint_root
 from pingflow.sources.pings import read_lookup, read_pings, table_path
 
 # Made-up weighted edges of two days; "e" has no out-edge on day 1.
@@ -109,3 +110,17 @@ def test_profiles_are_read_again_without_the_pings(spark):
     before = read.value
     assert [(r["cvegeo"], r["numpings"]) for r in profiles.collect()] == [("0900200010011", 3)]
     assert read.value == before
+
+
+@pytest.mark.parametrize("find", [graph.connected_components])
+def test_links_take_little_room_in_the_checkpoint_folder(spark, find):
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def size():
+        return sum(os.path.getsize(os.path.join(d, name)) for d, _, names in os.walk(root) for name in names)
+
+    nodes = spark.range(300).selectExpr("lpad(id, 13, '0') AS src")
+    links = nodes.crossJoin(nodes.withColumnRenamed("src", "dst")).where("src > dst").withColumn("date", F.lit("2020-03-15"))
+    before = size()
+    assert find(links).count() == 300
+    assert size() - before < 30 * (300 * 299 // 2)
