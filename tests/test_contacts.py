@@ -8,7 +8,7 @@ import compare
 import pytest
 from pyspark.sql import functions as F
 
-from pingflow.operators.contacts import contact_pairs
+from pingflow.operators.contacts import contact_pairs, contact_totals
 from pingflow.plans import jobs
 from pingflow.plans.sql import reference_sql
 
@@ -79,3 +79,12 @@ def test_pairs_are_never_shuffled_window_by_window(spark):
     assert "Join Inner" not in plan
     assert pairs.count() == 100 * 101 // 2
     assert pairs.select("count").distinct().collect() == [(200,)]
+
+
+def test_totals_count_partners_and_blocks_without_copying_rows(spark):
+    rows = [("U", "U", "X", 9), ("V", "U", "X", 4), ("V", "V", "X", 2), ("V", "U", "Y", 1), ("W", "W", "Y", 5)]
+    network = spark.createDataFrame(rows, "home1 string, home2 string, contact string, count long").withColumn("date", F.lit("2020-03-15").cast("date"))
+    totals = contact_totals(network)
+    assert sorted(tuple(r)[1:] for r in totals.collect()) == [("U", 9, 5, 1, 2), ("V", 2, 5, 1, 2), ("W", 5, 0, 0, 1)]
+    # Counting distinct values of two columns at once takes three copies of every row.
+    assert "Expand" not in totals._jdf.queryExecution().optimizedPlan().toString()
