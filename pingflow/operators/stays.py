@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingflow.functions.devices import packed_id, plain_id
+
 CHUNK_SECONDS = 3600
 
 
@@ -21,7 +23,7 @@ def device_stays(located: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Data
     counts the times, each once; ``next_*`` describe the device's next stay.
     """
     chunk = F.floor(F.col("utc_timestamp") / chunk_seconds).alias("chunk")
-    times = located.select("caid", chunk, F.col("utc_timestamp").alias("ts"), "zone").distinct().repartition("caid", "chunk")
+    times = located.select(packed_id().alias("caid"), chunk, F.col("utc_timestamp").alias("ts"), "zone").distinct().repartition("caid", "chunk")
     inside = Window.partitionBy("caid", "chunk").orderBy("ts", "zone")
     changed = F.coalesce(F.lag("zone").over(inside) != F.col("zone"), F.lit(True)).cast("int")
     runs = times.withColumn("changed", changed).withColumn("run", F.sum("changed").over(inside))
@@ -48,5 +50,5 @@ def device_stays(located: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Data
             F.max_by("following", F.struct("chunk", "run")).alias("next"),
         )
     )
-    columns = ["caid", "zone", "start_ts", "end_ts", "pings", F.col("next.zone").alias("next_zone"), F.col("next.start_ts").alias("next_start")]
+    columns = [plain_id().alias("caid"), "zone", "start_ts", "end_ts", "pings", F.col("next.zone").alias("next_zone"), F.col("next.start_ts").alias("next_start")]
     return inner.select(*columns).unionByName(whole.select(*columns))
