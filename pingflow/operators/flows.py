@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingflow.functions.clock import hour_of_day
+from pingflow.functions.devices import with_short_ids
 from pingflow.operators.prepare import located_zones
 from pingflow.operators.sequence import DEFAULT_CHUNK_SECONDS, next_groups
 from pingflow.session import cut_lineage
@@ -42,7 +43,7 @@ def od_matrix(
     states).  Counts transitions, not devices; there are no self-loops.
     """
     return (
-        transitions(pings, key, chunk_seconds)
+        transitions(with_short_ids(pings), key, chunk_seconds)
         .groupBy("date", "origen", "destino")
         .agg(F.count(F.lit(1)).alias("peso"))
     )
@@ -53,7 +54,7 @@ def od_by_hour(pings: DataFrame, key: str = "underscore") -> DataFrame:
 
     ``hour`` is null when that ping is stamped outside its partition day.
     """
-    steps = next_groups(located_zones(pings, key)).where(F.col("next_zone") != F.col("zone"))
+    steps = next_groups(located_zones(with_short_ids(pings), key)).where(F.col("next_zone") != F.col("zone"))
     return steps.groupBy(
         "date", hour_of_day("next_ts").alias("hour"), F.col("zone").alias("origen"), F.col("next_zone").alias("destino")
     ).agg(F.count(F.lit(1)).alias("peso"))
