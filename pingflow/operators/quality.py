@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from pingflow.functions.clock import SECONDS_PER_DAY, day_start_epoch
 from pingflow.functions.zones import full_key
+from pingflow.session import cut_lineage
 from pingflow.sources.pings import PING_COLUMNS
 
 # Timestamps below this (before September 2001) come from broken clocks.
 MIN_PLAUSIBLE_EPOCH = 1_000_000_000
+# Rows of a day that are compared and written together.
+SLICE_ROWS = 1_000_000
 
 
 def broken_clock():
@@ -51,17 +54,29 @@ def quality_report(pings: DataFrame) -> DataFrame:
     )
 
 
-def one_row_per_ping(pings: DataFrame) -> DataFrame:
+def one_row_per_ping(pings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Pings with a sound clock, each once, on the UTC day of its timestamp, with its number of rows (``n``).
 
     Municipality codes are padded to three digits before rows are compared; rows
-    filed under different days are one ping if all else is equal.
+    filed under different days are one ping if all else is equal.  Rows are moved once,
+    by their day and, for days of more than ``slice_rows`` rows, a part of it, so that
+    few tasks hold rows of a day and the result can be written by day as it is.
     """
     mun = F.when(F.length("cve_mun") < 3, F.lpad("cve_mun", 3, "0")).otherwise(F.col("cve_mun"))
-    sound = pings.where(~broken_clock()).withColumn("cve_mun", mun)
-    once = sound.groupBy(*PING_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("n"))
     day = F.date_from_unix_date(F.floor(F.col("utc_timestamp") / SECONDS_PER_DAY).cast("int"))
-    return once.select(day.alias("date"), *PING_COLUMNS[1:], "n")
+    sound = pings.where(~broken_clock()).select(day.alias("date"), "caid", "utc_timestamp", "cve_ent", mun.alias("cve_mun"), "cvegeo")
+    # A row per day of the calendar.
+    sizes = cut_lineage(sound.groupBy("date").agg(F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("slices")))
+    tasks = 2 * (sizes.agg(F.sum("slices")).first()[0] or 1)
+    part = F.pmod(F.xxhash64("caid", "utc_timestamp"), F.col("slices")).alias("slice")
+    once = (
+        sound.join(F.broadcast(sizes), "date")
+        .select("date", part, *PING_COLUMNS[1:])
+        .repartition(tasks, "date", "slice")
+        .groupBy("date", "slice", *PING_COLUMNS[1:])
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return once.select(*PING_COLUMNS, "n")
 
 
 def quarantine_reason():

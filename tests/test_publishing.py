@@ -14,7 +14,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pingflow.operators import balance, disclosure, overlap, restatement
+from pingflow.operators import balance, disclosure, overlap, quality, restatement
 from pingflow.plans import daily, jobs
 from pingflow.sources.pings import PING_SCHEMA, canonical_pings, read_pings, table_path
 
@@ -138,3 +138,13 @@ def test_balanced_mixing_of_the_test_tables(spark, data_dir):
     residents = jobs.hybrid_home_counts(spark, tables)
     both = residents.join(mixing.withColumnRenamed("zone_a", "cve_mun_full"), ["date", "cve_mun_full"], "full")
     assert both.where("total IS NULL OR num_dispositivos IS NULL OR abs(total - num_dispositivos) > 1e-5 * num_dispositivos").isEmpty()
+
+
+def test_each_ping_is_moved_once_to_be_compared_and_written(spark):
+    # Made-up pings of two days, some resent.
+    rows = [(f"d{k % 7}", 1584230400 + 86400 * (k % 2) + k % 20, "01", "1", None, 2020, 3, 16) for k in range(60)]
+    once = quality.one_row_per_ping(canonical_pings(spark.createDataFrame(rows, PING_SCHEMA)), slice_rows=10)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = once.select("caid", "utc_timestamp", "cve_mun", "n").collect()
+    assert sum(r["n"] for r in got) == len(rows)
+    assert {(r["caid"], r["utc_timestamp"], r["cve_mun"]) for r in got} == {(c, t, "001") for c, t, *_ in rows} and len(got) == len({r[:2] for r in rows})
