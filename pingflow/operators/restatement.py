@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingflow.functions.devices import with_short_ids
 from pingflow.operators.homes import hybrid_home
 from pingflow.operators.prepare import located
 
@@ -35,6 +36,7 @@ def home_count_history(known: DataFrame) -> DataFrame:
     ``known`` comes from ``by_clock_day``.  There are counts for each arrival day
     that brought the day a ping, from all pings known by then.
     """
+    known = with_short_ids(known)
     arrivals = known.select("date", "caid", F.col("arrived").alias("as_of")).distinct()
     so_far = known.join(arrivals, ["date", "caid"]).where(F.col("arrived") <= F.col("as_of"))
     # Each state of a device is followed like a device of its own.
