@@ -10,6 +10,8 @@ the exact similarity of the whole texts decides.
 First, each member of a bucket is compared with two others only.  Where that
 leaves members in different classes, an exact filter finds the pairs among them
 that can still be similar enough: such texts share one of their rarest shingles.
+Before that, each such text meets the most typical holders of its shingles, which
+joins most classes that belong together at the cost of a few pairs for each text.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 RARE_SHARE = 0.1
 # A bucket's members meet its centre in this many tasks.
 SPREAD = 16
+# Texts meet typical holders of their shingles so often at most, before all pairs left are filtered.
+ROUNDS = 3
 
 
 def shingle_weights(shares: np.ndarray) -> np.ndarray:
@@ -158,6 +162,30 @@ def rarest_shingles(texts: pa.Array, weights: np.ndarray, shares: np.ndarray, si
     return of[listed], shingle[listed], rest[listed], total
 
 
+def _typical_holders(listed: DataFrame, similarity: float) -> DataFrame:
+    """At most two pairs for each text: with holders of its rarest and of its most common shared shingle.
+
+    A shingle stands for the text of its largest class that has the fewest rarer ones.
+    """
+    typical = F.max(F.struct(F.col("rest") / F.col("size"), "node", "size", "rest")).alias("typical")
+    held = listed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), typical)
+    held = held.groupBy("shingle").agg(F.max(F.struct("n", "component", "typical")).alias("top"), F.count(F.lit(1)).alias("classes"))
+    other, common = F.col("top.typical"), similarity / (1 + similarity) * (F.col("size") + F.col("top.typical.size"))
+    met = listed.join(held.where("classes > 1"), "shingle").where(F.col("component") != F.col("top.component"))
+    met = met.where(F.least("rest", other["rest"]) >= common).select("node", F.struct("rest", other["node"].alias("centre")).alias("by"))
+    met = met.groupBy("node").agg(F.array(F.max("by"), F.min("by")).alias("ends")).select("node", F.explode("ends.centre").alias("centre"))
+    return met.select(*_pair("centre", "node")).distinct()
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``node, component``, every text) after joining those that ``links`` connect."""
+    ends = [classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")) for end in ("centre", "node")]
+    between = links.join(ends[0], "centre").join(ends[1], "node")
+    merged = connected_components(between, "centre_class", "node_class", keys=()).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    out = classes.join(merged, classes["component"] == merged["old"], "left")
+    return cut_lineage(out.select("node", F.coalesce("new", "component").alias("component")))
+
+
 def _similar_enough(listed: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different classes that share a listed shingle, of ``node, component, size, shingle, rest``.
 
@@ -236,8 +264,18 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, similarity: float
                     yield pa.RecordBatch.from_arrays(arrays, ["node", "component", "size", "shingle", "rest"])
 
         listed = rest.mapInArrow(list_rarest, "node long, component long, size double, shingle long, rest double")
-        more = cut_lineage(_similar_enough(cut_lineage(listed), similarity).join(pairs, ["centre", "node"], "left_anti"))
-        classes = connected_components(links.unionByName(linked(more)), "centre", "node", keys=())
+        listed, classes = cut_lineage(listed), texts.select("node").join(classes, "node", "left")
+        classes = cut_lineage(classes.select("node", F.coalesce("component", "node").alias("component")))
+        # Once typical holders join no more classes, only the filter for all pairs is left.
+        steps = [_typical_holders] * ROUNDS + [_similar_enough]
+        while steps:
+            more = cut_lineage(steps.pop(0)(listed, similarity).join(pairs, ["centre", "node"], "left_anti"))
+            found = None if more.isEmpty() else linked(more)
+            if found is None or found.isEmpty():
+                steps = steps[-1:]
+                continue
+            classes, pairs = _joined(classes, found), pairs.unionByName(more)
+            listed = listed.drop("component").join(classes, "node")
     named = texts.select("k1", "k2", "node", "least").join(classes, "node", "left")
     named = cut_lineage(named.select("k1", "k2", "least", F.coalesce("component", "node").alias("component")))
     first = named.groupBy("component").agg(F.min("least").alias("first"))

@@ -125,6 +125,25 @@ def test_near_copies_within_a_large_family_of_one_template_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_copies_of_copies_are_joined_before_all_pairs_are_filtered(spark, monkeypatch):
+    draw, texts, filtered = random.Random(1), [words(150, 1, 50_000)], []
+    for i in range(1, 400):
+        copy = list(texts[draw.randrange(max(0, i - 160), i)])
+        for _ in range(draw.randrange(1, 3)):
+            copy[draw.randrange(150)] = f"edit{draw.random()}"
+        texts.append(copy)
+    every_pair = near_duplicates._similar_enough
+
+    def counted(*given):
+        filtered.append(every_pair(*given).count())
+        return every_pair(*given)
+
+    monkeypatch.setattr(near_duplicates, "_similar_enough", counted)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicates(table).collect()} == {0}
+    assert sum(filtered) < 20
+
+
 def test_all_pairs_of_near_copies_are_found(spark):
     """Against a comparison of all pairs, on texts edited to any degree."""
     import pyarrow as pa
